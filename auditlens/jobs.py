@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import risk
+from .plans import eda, risk
+from .session import scratch_path
 from .plans.warehouse import Warehouse
 
 
@@ -100,3 +101,116 @@ def build_fact_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
 def build_event_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Complaint, incident, audit and finding facts, one row per distinct event."""
     return _wh(spark, raw_dir).event_facts
+
+
+# --- statistical screening ---------------------------------------------------
+
+def score_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """National count, mean, median and sample deviation of present total scores."""
+    return eda.score_summary(_wh(spark, raw_dir))
+
+
+def score_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact, linearly interpolated quantiles of present total scores."""
+    return eda.score_quantiles(_wh(spark, raw_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One-pass quantiles of present total scores with a bounded rank error."""
+    return eda.approx_score_quantiles(_wh(spark, raw_dir))
+
+
+def score_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Forty equal-width bins of present total scores, empty bins included."""
+    return eda.score_histogram(_wh(spark, raw_dir))
+
+
+def attendance_rate_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Twenty-five equal-width bins of center attendance percentages."""
+    return eda.attendance_rate_histogram(_wh(spark, raw_dir))
+
+
+def score_density_by_flag(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Score density at planted versus normal centers, thirty bins each."""
+    return eda.score_density_by_flag(_wh(spark, raw_dir))
+
+
+def state_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Score mean, deviation and count per state, best mean first."""
+    return eda.state_performance(_wh(spark, raw_dir))
+
+
+def daily_complaint_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct complaints per complaint date."""
+    return eda.daily_complaint_counts(_wh(spark, raw_dir))
+
+
+def complaint_crosstab(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Complaints by state and category, zero cells included."""
+    return eda.complaint_crosstab(_wh(spark, raw_dir))
+
+
+def chi_square_category_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chi-square independence test of complaint category and state."""
+    return eda.chi_square_category_state(_wh(spark, raw_dir))
+
+
+def chi_square_planted_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Chi-square test of planted centers across states."""
+    return eda.chi_square_planted_state(_wh(spark, raw_dir))
+
+
+def anova_cctv_tiers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One-way ANOVA of present total scores across CCTV tiers."""
+    return eda.anova_cctv_tiers(_wh(spark, raw_dir))
+
+
+def infrastructure_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pearson matrix of four infrastructure measures and complaint count."""
+    return eda.infrastructure_correlation(_wh(spark, raw_dir))
+
+
+def zscore_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Centers whose mean score is more than two population deviations out."""
+    return eda.zscore_outliers(_wh(spark, raw_dir))
+
+
+def iqr_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Centers whose mean score lies outside the 1.5 IQR fences."""
+    return eda.iqr_outliers(_wh(spark, raw_dir))
+
+
+def outlier_flag_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the z-score and IQR screens."""
+    return eda.outlier_flag_metrics(_wh(spark, raw_dir))
+
+
+def qualify_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Present candidates qualified when the total reaches the national median."""
+    return eda.qualify_results(_wh(spark, raw_dir))
+
+
+def pass_rate_ci(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per center pass rate with its unclipped Wald 95 percent interval."""
+    return eda.pass_rate_ci(_wh(spark, raw_dir))
+
+
+def small_sample_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Centers under 50 present candidates and their mean interval width."""
+    return eda.small_sample_summary(_wh(spark, raw_dir))
+
+
+def classification_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per-class precision, recall and F1 of the z-score screen against the planted flag."""
+    return eda.zscore_classification_report(_wh(spark, raw_dir))
+
+
+def roc_auc(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """ROC AUC of the composite risk score against the planted flag."""
+    return eda.composite_roc_auc(_wh(spark, raw_dir))
+
+
+def eda_statistics_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole screening job: exports its tables and returns headline findings."""
+    wh = _wh(spark, raw_dir).materialize()
+    return eda.eda_statistics_run(wh, out_dir or scratch_path(spark, "eda"))

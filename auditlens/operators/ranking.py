@@ -23,18 +23,21 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def value_ranks(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[str] = (),
-                descending: bool = False, buckets: int | None = None) -> DataFrame:
+                descending: bool = False, buckets: int | None = None,
+                weight: str | None = None) -> DataFrame:
     """Per distinct (group, order) tuple: rows strictly before it, rows equal, rows in group.
 
     Columns: group_cols, order_cols, n_before, n_equal, n_group. ``n_before``
     counts rows of the same group that sort strictly earlier (smaller, or
     larger when ``descending``). Rows with a null order value are ignored.
-    The first order column must be numeric; it decides the buckets.
+    The first order column must be numeric; it decides the buckets. With
+    ``weight`` every count is a sum of that column instead of a row count.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     keys = group_cols + order_cols
     rows = df.where(F.col(order_cols[0]).isNotNull())
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = rows.groupBy(*keys).agg(n.alias("_n"))
     p = buckets or default_buckets(df)
     first = F.col(order_cols[0]).cast("double")
     counts = counts.withColumn("_bucket", F.lit(0))
