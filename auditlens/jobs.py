@@ -8,11 +8,13 @@ a new folder of the session's shared checkpoint folder unless given one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import eda, risk
-from .session import scratch_path
+from .plans import eda, etl, exam_ops, history, quality, risk
 from .plans.warehouse import Warehouse
+from .session import scratch_path
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -214,3 +216,76 @@ def eda_statistics_run(spark: SparkSession, raw_dir: str, out_dir: str | None =
     """The whole screening job: exports its tables and returns headline findings."""
     wh = _wh(spark, raw_dir).materialize()
     return eda.eda_statistics_run(wh, out_dir or scratch_path(spark, "eda"))
+
+
+# --- exam operations ---------------------------------------------------------
+
+def candidate_score_percentile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """National percentile of each present candidate's total, ties at average rank."""
+    return exam_ops.candidate_score_percentile(_wh(spark, raw_dir))
+
+
+def candidate_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """National competition rank of each present candidate, highest total first."""
+    return exam_ops.candidate_rank(_wh(spark, raw_dir))
+
+
+def pseudonymize_candidates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Candidates' contact details replaced by SHA-256 hashes."""
+    return exam_ops.pseudonymize_candidates(_wh(spark, raw_dir).raw.candidate)
+
+
+def expand_seats(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per seat of every room, with row, column and label."""
+    return exam_ops.expand_seats(_wh(spark, raw_dir).raw.room)
+
+
+def allocate_seats(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """Seat candidates in id order on a seeded shuffle of their center's seats."""
+    raw = _wh(spark, raw_dir).raw
+    return exam_ops.allocate_seats(raw.candidate, raw.room, seed)
+
+
+def inject_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Plant a labelled cheating signature at 5 percent of centers to test detectors."""
+    return exam_ops.inject_anomalies(_wh(spark, raw_dir))
+
+
+def assign_surrogate_keys(spark: SparkSession, raw_dir: str, last_id: int = 0) -> DataFrame:
+    """Performance ids continuing after the highest id already loaded."""
+    return exam_ops.assign_surrogate_keys(_wh(spark, raw_dir).raw.allocation, last_id)
+
+
+# --- data quality and loading ---------------------------------------------------
+
+def validation_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One row per issue found in the raw tables."""
+    return quality.validation_report(_wh(spark, raw_dir).raw)
+
+
+def orphan_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each distinct reference value that names no parent row."""
+    return quality.orphan_keys(_wh(spark, raw_dir).raw)
+
+
+def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Key values held by several rows, exact repeats told from conflicts."""
+    return quality.duplicate_key_report(_wh(spark, raw_dir).raw)
+
+
+def etl_star_schema(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
+                    run_id: str = "load", strict: bool = False) -> DataFrame:
+    """Validate and load the star schema as one all-or-nothing run; rows per table."""
+    return etl.etl_star_schema(_wh(spark, raw_dir), warehouse_dir or scratch_path(spark, "warehouse"),
+                               run_id, strict)
+
+
+# --- score history ---------------------------------------------------------------
+
+DEFAULT_RUN_TIME = dt.datetime(2026, 7, 1, 0, 0, 0)
+
+
+def monthly_integrity_report(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
+                             at: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Score every center and append the indices to the risk history under one time."""
+    return history.monthly_integrity_report(_wh(spark, raw_dir), warehouse_dir or scratch_path(spark, "warehouse"), at)

@@ -1,14 +1,16 @@
 """Sinks: header CSV exports and run-scoped, append-only history tables.
 
-History tables are folders of Parquet partitioned by ``run_id``. A run
-writes its partition, then publishes a one-row marker under ``_committed``;
-readers only see runs with a marker, so a stopped run is invisible, and a
-re-run overwrites just its own partition before publishing the marker again.
+Run tables are folders of Parquet partitioned by ``run_id`` and attempt. A
+run writes every table into a fresh attempt folder, then publishes a one-row
+marker under ``_committed`` naming that attempt; readers only see committed
+attempts, so a stopped run is invisible and a re-run replaces only its own
+run, all at once.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,30 +35,49 @@ def _committed_path(root: str) -> str:
     return os.path.join(root, "_committed")
 
 
-def write_run(df: DataFrame, root: str, run_id: str) -> None:
-    """Write one run's rows, replacing only that run, then publish its marker last."""
-    df.write.mode("overwrite").parquet(os.path.join(root, f"run_id={run_id}"))
-    spark = df.sparkSession
-    marker = spark.range(1).select(F.lit(run_id).alias("run_id"),
+def new_attempt() -> str:
+    """A fresh attempt id; every write of a run goes to its own attempt folder."""
+    return uuid.uuid4().hex[:16]
+
+
+def write_part(df: DataFrame, root: str, table: str, run_id: str, attempt: str) -> None:
+    """Write one table of a run attempt; invisible until the attempt is committed."""
+    df.write.mode("errorifexists").parquet(
+        os.path.join(root, table, f"run_id={run_id}", f"attempt={attempt}"))
+
+
+def commit(spark: SparkSession, root: str, run_id: str, attempt: str) -> None:
+    """Publish the attempt as the run's content; written after every table.
+
+    The marker names one attempt, so a re-run switches readers from the old
+    attempt to the new one in a single marker write and never shows a mix.
+    """
+    marker = spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(attempt).alias("attempt"),
                                    F.current_timestamp().alias("committed_at"))
-    marker.write.mode("overwrite").parquet(os.path.join(_committed_path(root), f"marker={run_id}"))
+    marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(_committed_path(root), f"marker={run_id}"))
 
 
 def committed_runs(spark: SparkSession, root: str) -> DataFrame | None:
+    """(run_id, attempt) of every committed run, or None when there is none."""
     try:
-        return spark.read.parquet(_committed_path(root)).select("run_id").distinct()
+        return spark.read.parquet(_committed_path(root)).select("run_id", "attempt").distinct()
     except AnalysisException:
         return None
 
 
-def read_runs(spark: SparkSession, root: str) -> DataFrame | None:
-    """All committed runs of a history table, or None when it has none."""
+def read_committed(spark: SparkSession, root: str, table: str, run_id: str | None = None) -> DataFrame | None:
+    """Rows of the committed attempt of every run (or one run) of a table."""
     runs = committed_runs(spark, root)
     if runs is None:
         return None
+    if run_id is not None:
+        runs = runs.where(F.col("run_id") == run_id)
+    pattern = f"run_id={run_id}" if run_id is not None else "run_id=*"
+    base = os.path.join(root, table)
     try:
-        data = spark.read.option("basePath", root).parquet(os.path.join(root, "run_id=*"))
+        data = spark.read.option("basePath", base).parquet(os.path.join(base, pattern, "attempt=*"))
     except AnalysisException:
         return None
-    data = data.withColumn("run_id", F.col("run_id").cast("string"))
-    return data.join(F.broadcast(runs), "run_id", "left_semi")
+    data = (data.withColumn("run_id", F.col("run_id").cast("string"))
+            .withColumn("attempt", F.col("attempt").cast("string")))
+    return data.join(F.broadcast(runs), ["run_id", "attempt"], "left_semi").drop("attempt")
