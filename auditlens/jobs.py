@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import eda, etl, exam_ops, history, quality, risk
+from .plans import eda, etl, exam_ops, history, ml, quality, risk, runs
 from .plans.warehouse import Warehouse
 from .session import scratch_path
 
@@ -289,3 +290,150 @@ def monthly_integrity_report(spark: SparkSession, raw_dir: str, warehouse_dir: s
                              at: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Score every center and append the indices to the risk history under one time."""
     return history.monthly_integrity_report(_wh(spark, raw_dir), warehouse_dir or scratch_path(spark, "warehouse"), at)
+
+
+def latest_rule_scores(spark: SparkSession, warehouse_dir: str) -> DataFrame | None:
+    """Newest rule-based score per center from a warehouse's history, if it has one."""
+    hist = history.read_history(spark, warehouse_dir)
+    return None if hist is None else history.latest_risk_snapshot(hist)
+
+
+# --- learning on centers ------------------------------------------------------------
+
+def _features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return ml.center_features(_wh(spark, raw_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def center_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One model-ready row of ten features per center with present candidates."""
+    return ml.center_features(_wh(spark, raw_dir))
+
+
+def standardize_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The ten features scaled to mean 0 and population deviation 1."""
+    return ml.standardize_features(_features(spark, raw_dir))
+
+
+def isolation_forest_scores(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """Isolation-forest score and flag per center, about 5 percent flagged."""
+    return ml.isolation_forest_scores(ml.standardize_features(_features(spark, raw_dir)), seed=seed)
+
+
+def local_outlier_factor(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Local outlier factor with 15 neighbours; the top 5 percent flagged."""
+    return ml.local_outlier_factor(ml.standardize_features(_features(spark, raw_dir)))
+
+
+def dbscan_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Density clusters of centers; noise centers flagged."""
+    return ml.dbscan_clusters(ml.standardize_features(_features(spark, raw_dir)))
+
+
+def detector_flag_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the neighbour and density detectors."""
+    feats = _features(spark, raw_dir)
+    scaled = ml.standardize_features(feats).persist(StorageLevel.MEMORY_AND_DISK)
+    return ml.detector_flag_metrics(feats, {
+        "lof": (ml.local_outlier_factor(scaled), "lof_anomaly"),
+        "dbscan": (ml.dbscan_clusters(scaled), "dbscan_anomaly")})
+
+
+def ensemble_vote(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """Votes of forest, LOF and DBSCAN per center; flagged when two or more agree."""
+    feats = _features(spark, raw_dir)
+    scaled = ml.standardize_features(feats).persist(StorageLevel.MEMORY_AND_DISK)
+    return ml.ensemble_vote(feats, ml.isolation_forest_scores(scaled, seed=seed),
+                            ml.local_outlier_factor(scaled), ml.dbscan_clusters(scaled))
+
+
+def kmeans_segments(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """Four k-means segments of centers, best of ten seeded restarts."""
+    return ml.kmeans_segments(ml.standardize_features(_features(spark, raw_dir)), seed=seed)
+
+
+def segment_profiles(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """Raw feature means, size and planted share per k-means segment."""
+    feats = _features(spark, raw_dir)
+    return ml.segment_profiles(feats, ml.kmeans_segments(ml.standardize_features(feats), seed=seed))
+
+
+def segment_labels(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """Every center with its k-means segment and the segment's name."""
+    feats = _features(spark, raw_dir)
+    return ml.segment_labels(feats, ml.kmeans_segments(ml.standardize_features(feats), seed=seed))
+
+
+def stratified_split(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """70/30 train/test split of centers keeping the planted share, by seed."""
+    return ml.stratified_split(ml.center_features(_wh(spark, raw_dir)), seed=seed)
+
+
+def _fitted(spark: SparkSession, raw_dir: str, seed: int = 42):
+    feats = _features(spark, raw_dir)
+    split = ml.stratified_split(feats, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    return feats, split, ml.fit_risk_model(feats, split, seed=seed)
+
+
+def boosted_risk_model(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """Gradient-boosted risk probability for every center, trained on the train split."""
+    feats, split, model = _fitted(spark, raw_dir, seed)
+    return ml.boosted_risk_model(feats, split, model)
+
+
+def train_and_store_risk_model(spark: SparkSession, raw_dir: str, model_dir: str | None = None,
+                               seed: int = 42) -> DataFrame:
+    """Train, evaluate and store the classifier, reload it, and score centers with both."""
+    feats, split, model = _fitted(spark, raw_dir, seed)
+    return ml.train_and_store(spark, feats, split, model, model_dir or scratch_path(spark, "risk-model"))
+
+
+def tree_shap(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """Exact tree Shapley contributions per center and feature to the risk log-odds."""
+    feats, _, model = _fitted(spark, raw_dir, seed)
+    return ml.model_shap(spark, model, feats, scratch_path(spark, "risk-model"))
+
+
+def top_factors(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """Each center's three strongest risk contributions as readable reasons."""
+    return ml.top_factors(tree_shap(spark, raw_dir, seed))
+
+
+def shap_importance(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """Features ranked by mean absolute contribution to the risk log-odds."""
+    return ml.shap_importance(tree_shap(spark, raw_dir, seed))
+
+
+def ml_scoring_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Features, detectors, vote, risk probability, reasons and segment per center."""
+    return ml.ml_scoring_run(spark, _features(spark, raw_dir), out_dir or scratch_path(spark, "ml-run"), seed)
+
+
+# --- publishing, fairness, forecast ---------------------------------------------------
+
+DEFAULT_PUBLISH_TIME = dt.datetime(2026, 7, 15, 0, 0, 0)
+
+
+def publish_final_scores(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
+                         out_dir: str | None = None, at: dt.datetime = DEFAULT_PUBLISH_TIME,
+                         seed: int = 42) -> DataFrame:
+    """Blend the latest rule score with the model, snapshot every center, export the audit list."""
+    return runs.publish_final_scores(_wh(spark, raw_dir), warehouse_dir or scratch_path(spark, "warehouse"),
+                                     out_dir or scratch_path(spark, "publish"), at, DEFAULT_RUN_TIME, seed)
+
+
+def fairness_audit_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Fairness audit of the risk model: one summary row per check with its verdict."""
+    return runs.fairness_audit_run(_wh(spark, raw_dir), out_dir or scratch_path(spark, "fairness"), seed)
+
+
+def complaint_forecast(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily complaints fitted and forecast 30 days ahead with an 80 percent interval."""
+    return runs.complaint_forecast(_wh(spark, raw_dir), out_dir or scratch_path(spark, "forecast"))
+
+
+def integrity_run_end_to_end(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
+                             out_dir: str | None = None, at: dt.datetime = DEFAULT_PUBLISH_TIME,
+                             seed: int = 42) -> DataFrame:
+    """The whole integrity run, from raw tables to the prioritised audit list."""
+    return runs.integrity_run_end_to_end(_wh(spark, raw_dir), warehouse_dir or scratch_path(spark, "warehouse"),
+                                         out_dir or scratch_path(spark, "run"), at, DEFAULT_RUN_TIME, seed)

@@ -38,6 +38,12 @@ _REL_SLACK = 1e-9
 _ABS_SLACK = 1e-12
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its lineage cut."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _distance(cols: Sequence[str]) -> Column:
     return F.sqrt(sum((F.col(f"p_{c}") - F.col(f"o_{c}")) ** 2 for c in cols))
 
@@ -121,7 +127,7 @@ class BlockGrid:
 
 def _points(df: DataFrame, id_col: str, cols: Sequence[str], grid: BlockGrid) -> DataFrame:
     pts = df.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(c) for c in cols])
-    return grid.with_cells(pts).persist(StorageLevel.MEMORY_AND_DISK)
+    return grid.with_cells(pts).checkpoint()
 
 
 def _sides(pts: DataFrame, cols: Sequence[str], dims: int) -> tuple[DataFrame, DataFrame]:
@@ -200,14 +206,15 @@ def local_outlier_factor(df: DataFrame, id_col: str, cols: Sequence[str], k: int
     if k < 1:
         return df.select(F.col(id_col), F.lit(None).cast("double").alias("lof_score"),
                          F.lit(False).alias("lof_anomaly"))
-    nb = k_nearest(df, id_col, cols, k).persist(StorageLevel.MEMORY_AND_DISK)
+    df = checkpointed(df.select(id_col, *cols))
+    nb = k_nearest(df, id_col, cols, k).checkpoint()
     kdist = nb.where(F.col("rank") == k).select(F.col("id").alias("nbr_id"), F.col("d").alias("_kd"))
     reach = nb.join(kdist, "nbr_id").select("id", F.greatest("_kd", "d").alias("_reach"))
     lrd = reach.groupBy("id").agg((F.lit(1.0) / (F.avg("_reach") + F.lit(1e-10))).alias("_lrd"))
     nbr_lrd = lrd.select(F.col("id").alias("nbr_id"), F.col("_lrd").alias("_nlrd"))
     lof = (nb.join(nbr_lrd, "nbr_id").groupBy("id").agg(F.avg("_nlrd").alias("_mean_nlrd"))
            .join(lrd, "id").select(F.col("id").alias(id_col), (F.col("_mean_nlrd") / F.col("_lrd")).alias("lof_score")))
-    lof = lof.persist(StorageLevel.MEMORY_AND_DISK)
+    lof = lof.checkpoint()
     cut = exact_quantiles(lof, "lof_score", [1.0 - top_share]).select("quantile").first()[0]
     return lof.select(id_col, "lof_score", (F.col("lof_score") > F.lit(cut)).alias("lof_anomaly"))
 
@@ -249,7 +256,8 @@ def dbscan(df: DataFrame, id_col: str, cols: Sequence[str], eps: float = 1.8, mi
     lowest-id core neighbour; the rest are noise (-1). Clusters are numbered
     from 0 in ascending order of their lowest core id.
     """
-    pairs = within_radius(df, id_col, cols, eps).persist(StorageLevel.MEMORY_AND_DISK)
+    df = checkpointed(df.select(id_col, *cols))
+    pairs = within_radius(df, id_col, cols, eps).checkpoint()
     counts = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
     core = counts.where(F.col("_n") >= min_samples).select("id")
     core_o = core.select(F.col("id").alias("nbr_id"))

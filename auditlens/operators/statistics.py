@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from ..functions.distributions import chi2_sf, f_sf
 from .aggregates import contingency_counts, exact_quantiles
 from .ranking import value_ranks
@@ -20,6 +21,10 @@ def chi_square_from_cells(cells: DataFrame, row: str, col: str, n: str = "n",
     0 (Yates). dof = 0 gives chi2 = 0 and p = 1. One row: chi2, dof, p_value,
     significant.
     """
+    # The cells table is small; cutting its lineage keeps the several
+    # subqueries below from each re-planning everything upstream.
+    ensure_checkpoint_dir(cells.sparkSession)
+    cells = cells.checkpoint()
     r_tot = cells.groupBy(row).agg(F.sum(n).alias("_r"))
     c_tot = cells.groupBy(col).agg(F.sum(n).alias("_c"))
     total = cells.select(F.sum(n)).scalar()
@@ -92,7 +97,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def pearson(df: DataFrame, x: str, y: str) -> F.Column:
-    """Scalar Pearson r of two columns over complete rows; null if either is constant."""
+    """Pearson r of two columns over complete rows, as a scalar subquery; null if either is constant."""
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     xa, ya = F.when(both, F.col(x).cast("double")), F.when(both, F.col(y).cast("double"))
     r = F.try_divide(F.covar_samp(xa, ya), F.stddev_samp(xa) * F.stddev_samp(ya))

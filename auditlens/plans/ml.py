@@ -11,13 +11,14 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import factor_label, round_half_even, seeded_uniform_key
-from ..operators import boosting
+from ..operators import boosting, clustering, forest, neighbours
 from ..operators.ranking import attach_ranks, value_ranks
-from ..operators.statistics import classification_report, roc_auc
+from ..operators.statistics import classification_report, flag_metrics, roc_auc
 from ..sources.schemas import FEATURES
 from .warehouse import Warehouse
 
@@ -179,3 +180,154 @@ def with_probability(df: DataFrame, p: str, out: str = "risk_probability") -> Da
 
 def round_prob(c: str) -> F.Column:
     return round_half_even(c, 3)
+
+
+# --- unsupervised detectors ----------------------------------------------------
+
+def isolation_forest_scores(scaled: DataFrame, trees: int = 200, seed: int = 42) -> DataFrame:
+    """Isolation-forest score minus its 95th percentile; flagged above 0."""
+    return forest.isolation_forest(scaled, "center_id", FEATURES, trees=trees, seed=seed)
+
+
+def local_outlier_factor(scaled: DataFrame, k: int = 15) -> DataFrame:
+    """LOF with 15 neighbours; the top 5 percent are flagged."""
+    return neighbours.local_outlier_factor(scaled, "center_id", FEATURES, k)
+
+
+def dbscan_clusters(scaled: DataFrame, eps: float = 1.8, min_samples: int = 4) -> DataFrame:
+    """Density clusters; centers in no dense region are noise and flagged."""
+    return neighbours.dbscan(scaled, "center_id", FEATURES, eps, min_samples)
+
+
+def detector_flag_metrics(features: DataFrame, flags: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """One row per detector: precision, recall, F1 and flagged count against the label."""
+    truth = features.select("center_id", F.coalesce(F.col(LABEL), F.lit(False)).alias("_y"))
+    out = None
+    for method, (df, flag) in flags.items():
+        rows = truth.join(df.select("center_id", flag), "center_id", "left").withColumn(
+            flag, F.coalesce(F.col(flag), F.lit(False)))
+        m = flag_metrics(rows, flag, "_y", method)
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
+def ensemble_vote(features: DataFrame, forest_flags: DataFrame, lof: DataFrame, db: DataFrame) -> DataFrame:
+    """Votes of the three detectors per center; flagged when at least two agree."""
+    flags = ["isolation_forest_anomaly", "lof_anomaly", "dbscan_anomaly"]
+    df = (features.select("center_id")
+          .join(forest_flags.select("center_id", flags[0]), "center_id", "left")
+          .join(lof.select("center_id", flags[1]), "center_id", "left")
+          .join(db.select("center_id", flags[2]), "center_id", "left"))
+    df = df.select("center_id", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags])
+    votes = sum(F.col(f).cast("int") for f in flags)
+    return df.select("*", votes.cast("int").alias("ensemble_anomaly_votes"),
+                     (votes >= 2).alias("ensemble_flag"))
+
+
+# --- segments --------------------------------------------------------------------
+
+HIGH_RISK_SEGMENT = "High-Risk Operational Profile"
+CONSTRAINED_SEGMENT = "Resource-Constrained"
+WELL_RESOURCED_SEGMENT = "High-Performing / Well-Resourced"
+
+
+def kmeans_segments(scaled: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42) -> DataFrame:
+    """Four k-means segments, best of ten seeded restarts, with distance to the segment mean."""
+    return clustering.kmeans_segments(scaled, "center_id", FEATURES, k, restarts, seed)
+
+
+def segment_profiles(features: DataFrame, segments: DataFrame, segment_col: str = "kmeans_segment") -> DataFrame:
+    """Per segment: raw feature means and the share of planted centers (1 decimal)."""
+    df = features.join(segments.select("center_id", F.col(segment_col).cast("int").alias("segment")), "center_id")
+    planted = F.avg(F.when(F.col(LABEL), F.lit(1.0)).otherwise(F.lit(0.0)))
+    return df.groupBy("segment").agg(
+        *[round_half_even(F.avg(c), 1).alias(c) for c in FEATURES],
+        F.count(F.lit(1)).cast("bigint").alias("n_centers"),
+        round_half_even(F.lit(100.0) * planted, 1).alias("pct_anomalous"))
+
+
+def segment_names(profiles: DataFrame) -> DataFrame:
+    """Segment names from profiles: planted share over 50, else CCTV under the median.
+
+    The median is over the segments' (rounded) CCTV means, one value per
+    segment, so it is a small aggregate whatever the number of centers.
+    """
+    m = profiles.agg(F.median("cctv_camera_count")).first()[0]
+    below = F.col("cctv_camera_count") < F.lit(m) if m is not None else F.lit(False)
+    name = (F.when(F.col("pct_anomalous") > 50, F.lit(HIGH_RISK_SEGMENT))
+            .when(below, F.lit(CONSTRAINED_SEGMENT))
+            .otherwise(F.lit(WELL_RESOURCED_SEGMENT)))
+    return profiles.select("segment", name.alias("segment_label"))
+
+
+def segment_labels(features: DataFrame, segments: DataFrame, segment_col: str = "kmeans_segment") -> DataFrame:
+    """Every center with its segment and the segment's name."""
+    names = segment_names(segment_profiles(features, segments, segment_col))
+    seg = segments.select("center_id", F.col(segment_col).cast("int").alias("segment"))
+    return features.select("center_id").join(seg, "center_id", "left").join(names, "segment", "left").select(
+        "center_id", "segment", "segment_label")
+
+
+
+def contributions_long(wide: DataFrame, value: str = "shap_value") -> DataFrame:
+    """(center_id, feature, value) rows from one column per feature."""
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias(value))
+                                  for c in FEATURES]))
+    return wide.select("center_id", stacked.alias("_c")).select("center_id", "_c.feature", f"_c.{value}")
+
+
+def train_and_store(spark, features: DataFrame, split: DataFrame, model: RiskModel, model_dir: str) -> DataFrame:
+    """Store model, feature order and scaler with the held-out report; reload and rescore.
+
+    Returns one row per center with the in-memory and reloaded probabilities.
+    """
+    store_risk_model(model, model_dir, spark)
+    scored = boosted_risk_model(features, split, model).persist(StorageLevel.MEMORY_AND_DISK)
+    report, auc = held_out_report(features, split, scored)
+    report.coalesce(1).write.mode("overwrite").parquet(os.path.join(model_dir, "held_out_report"))
+    auc.coalesce(1).write.mode("overwrite").parquet(os.path.join(model_dir, "held_out_auc"))
+    reloaded = load_risk_model(model_dir, spark)
+    again = boosting.score_gbt(reloaded.model, features, reloaded.features, out="reloaded_probability")
+    return (scored.select("center_id", F.col("risk_probability").alias("probability"))
+            .join(again.select("center_id", "reloaded_probability"), "center_id"))
+
+
+ML_RUN_COLUMNS = ("center_id", "state_name", LABEL, "isolation_forest_score", "isolation_forest_anomaly",
+                  "lof_score", "lof_anomaly", "dbscan_cluster", "dbscan_anomaly", "ensemble_anomaly_votes",
+                  "ensemble_flag", "split", "risk_probability", "predicted", "top_factor_1", "top_factor_2",
+                  "top_factor_3", "kmeans_segment", "segment_label")
+
+
+def ml_scoring_run(spark, features: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
+    """Every learned output per center, written to ``out_dir/center_scores`` and read back.
+
+    Detectors and k-means use the standardised features; the classifier and
+    its explanations use the raw features; the model is stored under
+    ``out_dir/model`` with its held-out report.
+    """
+    scaled = standardize_features(features).persist(StorageLevel.MEMORY_AND_DISK)
+    iso = isolation_forest_scores(scaled, seed=seed)
+    lof = local_outlier_factor(scaled)
+    db = dbscan_clusters(scaled)
+    votes = ensemble_vote(features, iso, lof, db)
+    split = stratified_split(features, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_risk_model(features, split, seed=seed)
+    model_dir = os.path.join(out_dir, "model")
+    train_and_store(spark, features, split, model, model_dir).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "reload_check"))
+    scored = boosted_risk_model(features, split, model)
+    reasons = top_factors(model_shap(spark, model, features, model_dir))
+    segments = kmeans_segments(scaled, seed=seed)
+    labels = segment_labels(features, segments)
+    df = (features.select("center_id", "state_name", LABEL)
+          .join(iso, "center_id", "left")
+          .join(lof, "center_id", "left")
+          .join(db.select("center_id", "dbscan_cluster"), "center_id", "left")
+          .join(votes, "center_id", "left")
+          .join(scored, "center_id", "left")
+          .join(reasons, "center_id", "left")
+          .join(segments.select("center_id", "kmeans_segment"), "center_id", "left")
+          .join(labels.select("center_id", "segment_label"), "center_id", "left"))
+    path = os.path.join(out_dir, "center_scores")
+    df.select(*ML_RUN_COLUMNS).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
