@@ -322,8 +322,8 @@ def ml_scoring_run(spark, features: DataFrame, out_dir: str, seed: int = 42) ->
     df = (features.select("center_id", "state_name", LABEL)
           .join(iso, "center_id", "left")
           .join(lof, "center_id", "left")
-          .join(db.select("center_id", "dbscan_cluster"), "center_id", "left")
-          .join(votes, "center_id", "left")
+          .join(db.select("center_id", "dbscan_cluster", "dbscan_anomaly"), "center_id", "left")
+          .join(votes.select("center_id", "ensemble_anomaly_votes", "ensemble_flag"), "center_id", "left")
           .join(scored, "center_id", "left")
           .join(reasons, "center_id", "left")
           .join(segments.select("center_id", "kmeans_segment"), "center_id", "left")
