@@ -194,38 +194,49 @@ def eda_statistics_run(wh: Warehouse, out_dir: str) -> DataFrame:
     }
     for name, df in exports.items():
         write_csv(df, os.path.join(out_dir, name))
-    summary = score_summary(wh)
-    metrics = outlier_flag_metrics(wh)
-    cat = chi_square_category_state(wh)
-    planted = chi_square_planted_state(wh)
-    anova = anova_cctv_tiers(wh)
-    corr = infrastructure_correlation(wh).where(F.col("b") == "complaint_count")
-    small = small_sample_summary(wh)
-
-    def pick(df: DataFrame, col: str, where=None) -> F.Column:
-        src = df.where(where) if where is not None else df
-        return src.select(F.col(col).cast("double")).scalar()
+    spark = wh.spark
+    results = {
+        "summary": score_summary(wh),
+        "metrics": outlier_flag_metrics(wh),
+        "category_state": chi_square_category_state(wh),
+        "planted_state": chi_square_planted_state(wh),
+        "anova": anova_cctv_tiers(wh),
+        "complaint_correlation": infrastructure_correlation(wh).where(F.col("b") == "complaint_count"),
+        "small_sample": small_sample_summary(wh),
+    }
+    # Each result is a few rows; storing it first keeps the findings query
+    # from re-planning every screen inside one statement.
+    stored = {}
+    for name, df in results.items():
+        path = os.path.join(out_dir, "tests", name)
+        df.coalesce(1).write.mode("overwrite").parquet(path)
+        stored[name] = spark.read.parquet(path)
+
+    def pick(name: str, col: str, where=None) -> F.Column:
+        src = stored[name].where(where) if where is not None else stored[name]
+        row = src.select(F.col(col).cast("double")).first()
+        return F.lit(None if row is None else row[0]).cast("double")
 
     values = {
-        "score_mean": pick(summary, "mean_score"),
-        "score_median": pick(summary, "median_score"),
-        "score_stddev": pick(summary, "stddev_score"),
-        "zscore_flagged": pick(metrics, "n_flagged", F.col("method") == "zscore"),
-        "zscore_precision": pick(metrics, "precision", F.col("method") == "zscore"),
-        "zscore_recall": pick(metrics, "recall", F.col("method") == "zscore"),
-        "iqr_flagged": pick(metrics, "n_flagged", F.col("method") == "iqr"),
-        "iqr_precision": pick(metrics, "precision", F.col("method") == "iqr"),
-        "iqr_recall": pick(metrics, "recall", F.col("method") == "iqr"),
-        "category_state_chi2": pick(cat, "chi2"),
-        "category_state_p": pick(cat, "p_value"),
-        "planted_state_chi2": pick(planted, "chi2"),
-        "planted_state_p": pick(planted, "p_value"),
-        "anova_f": pick(anova, "f_stat"),
-        "anova_p": pick(anova, "p_value"),
-        "r_cctv_complaints": pick(corr, "r", F.col("a") == "cctv_camera_count"),
-        "r_perimeter_complaints": pick(corr, "r", F.col("a") == "perimeter_security_rating"),
-        "small_sample_centers": pick(small, "n_centers"),
-        "small_sample_mean_width": pick(small, "mean_ci_width"),
+        "score_mean": pick("summary", "mean_score"),
+        "score_median": pick("summary", "median_score"),
+        "score_stddev": pick("summary", "stddev_score"),
+        "zscore_flagged": pick("metrics", "n_flagged", F.col("method") == "zscore"),
+        "zscore_precision": pick("metrics", "precision", F.col("method") == "zscore"),
+        "zscore_recall": pick("metrics", "recall", F.col("method") == "zscore"),
+        "iqr_flagged": pick("metrics", "n_flagged", F.col("method") == "iqr"),
+        "iqr_precision": pick("metrics", "precision", F.col("method") == "iqr"),
+        "iqr_recall": pick("metrics", "recall", F.col("method") == "iqr"),
+        "category_state_chi2": pick("category_state", "chi2"),
+        "category_state_p": pick("category_state", "p_value"),
+        "planted_state_chi2": pick("planted_state", "chi2"),
+        "planted_state_p": pick("planted_state", "p_value"),
+        "anova_f": pick("anova", "f_stat"),
+        "anova_p": pick("anova", "p_value"),
+        "r_cctv_complaints": pick("complaint_correlation", "r", F.col("a") == "cctv_camera_count"),
+        "r_perimeter_complaints": pick("complaint_correlation", "r", F.col("a") == "perimeter_security_rating"),
+        "small_sample_centers": pick("small_sample", "n_centers"),
+        "small_sample_mean_width": pick("small_sample", "mean_ci_width"),
     }
     rows = F.array(*[F.struct(F.lit(k).alias("finding"), values[k].alias("value")) for k in FINDINGS])
-    return wh.spark.range(1).select(F.explode(rows).alias("f")).select("f.finding", "f.value")
+    return spark.range(1).select(F.explode(rows).alias("f")).select("f.finding", "f.value")
