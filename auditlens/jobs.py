@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import eda, etl, exam_ops, history, ml, quality, risk, runs
+from .plans import eda, etl, exam_ops, history, ml, quality, risk, runs, views
 from .plans.warehouse import Warehouse
 from .session import scratch_path
 
@@ -437,3 +437,13 @@ def integrity_run_end_to_end(spark: SparkSession, raw_dir: str, warehouse_dir: s
     """The whole integrity run, from raw tables to the prioritised audit list."""
     return runs.integrity_run_end_to_end(_wh(spark, raw_dir), warehouse_dir or scratch_path(spark, "warehouse"),
                                          out_dir or scratch_path(spark, "run"), at, DEFAULT_RUN_TIME, seed)
+
+
+def typed_load_rejections(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Values present in the raw files that do not fit their declared type."""
+    return quality.typed_load_rejections(_wh(spark, raw_dir).raw)
+
+
+def register_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Register the star tables and the two reporting views for SQL clients."""
+    return views.register_views(_wh(spark, raw_dir))
