@@ -193,6 +193,28 @@ def within_radius(df: DataFrame, id_col: str, cols: Sequence[str], eps: float,
             .select(F.col("p_id").alias("id"), F.col("o_id").alias("nbr_id"), "d"))
 
 
+def _vector_key(cols: Sequence[str]) -> Column:
+    """A hash of the feature vector; equal vectors always share it."""
+    return F.xxhash64(*[F.col(c) for c in cols])
+
+
+def lowest_ids_per_vector(df: DataFrame, id_col: str, cols: Sequence[str], m: int,
+                          salts: int | None = None) -> DataFrame:
+    """The m lowest ids of every distinct feature vector: (id_col, cols...).
+
+    Two steps so a vector shared by a large share of all rows never sorts in
+    one task: the m lowest per (vector, salt) first, then the m lowest of
+    those few survivors per vector.
+    """
+    salts = salts or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    keyed = df.select(id_col, *cols, _vector_key(cols).alias("_vk"),
+                      F.pmod(F.xxhash64(F.col(id_col)), F.lit(salts)).alias("_salt"))
+    first = Window.partitionBy("_vk", *cols, "_salt").orderBy(id_col)
+    part = keyed.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= m).drop("_rn", "_salt")
+    second = Window.partitionBy("_vk", *cols).orderBy(id_col)
+    return part.withColumn("_rn", F.row_number().over(second)).where(F.col("_rn") <= m).select(id_col, *cols)
+
+
 def local_outlier_factor(df: DataFrame, id_col: str, cols: Sequence[str], k: int = 15,
                          top_share: float = 0.05) -> DataFrame:
     """LOF with k = min(k, N - 1) neighbours; flag above the (1 - top_share) quantile.
@@ -207,14 +229,19 @@ def local_outlier_factor(df: DataFrame, id_col: str, cols: Sequence[str], k: int
         return df.select(F.col(id_col), F.lit(None).cast("double").alias("lof_score"),
                          F.lit(False).alias("lof_anomaly"))
     df = checkpointed(df.select(id_col, *cols))
-    nb = k_nearest(df, id_col, cols, k).checkpoint()
+    # A point repeated more than k times has k-distance 0 and LOF exactly 1,
+    # and only the k + 1 lowest ids of a repeated point can be anyone's
+    # neighbours, so the search runs on those and the rest score 1 directly.
+    kept = checkpointed(lowest_ids_per_vector(df, id_col, cols, k + 1))
+    repeats = df.join(kept.select(id_col), id_col, "left_anti").select(id_col, F.lit(1.0).alias("lof_score"))
+    nb = k_nearest(kept, id_col, cols, k).checkpoint()
     kdist = nb.where(F.col("rank") == k).select(F.col("id").alias("nbr_id"), F.col("d").alias("_kd"))
     reach = nb.join(kdist, "nbr_id").select("id", F.greatest("_kd", "d").alias("_reach"))
     lrd = reach.groupBy("id").agg((F.lit(1.0) / (F.avg("_reach") + F.lit(1e-10))).alias("_lrd"))
     nbr_lrd = lrd.select(F.col("id").alias("nbr_id"), F.col("_lrd").alias("_nlrd"))
     lof = (nb.join(nbr_lrd, "nbr_id").groupBy("id").agg(F.avg("_nlrd").alias("_mean_nlrd"))
            .join(lrd, "id").select(F.col("id").alias(id_col), (F.col("_mean_nlrd") / F.col("_lrd")).alias("lof_score")))
-    lof = lof.checkpoint()
+    lof = lof.unionByName(repeats).checkpoint()
     cut = exact_quantiles(lof, "lof_score", [1.0 - top_share]).select("quantile").first()[0]
     return lof.select(id_col, "lof_score", (F.col("lof_score") > F.lit(cut)).alias("lof_anomaly"))
 
@@ -256,9 +283,15 @@ def dbscan(df: DataFrame, id_col: str, cols: Sequence[str], eps: float = 1.8, mi
     lowest-id core neighbour; the rest are noise (-1). Clusters are numbered
     from 0 in ascending order of their lowest core id.
     """
-    df = checkpointed(df.select(id_col, *cols))
-    pairs = within_radius(df, id_col, cols, eps).checkpoint()
-    counts = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+    df = checkpointed(df.select(id_col, *cols).withColumn("_vk", _vector_key(cols)))
+    # Identical points share neighbourhood, core status and cluster, so the
+    # search runs once per distinct vector, weighted by its multiplicity and
+    # named by its lowest id (which is what the lowest-id rules look at).
+    vectors = checkpointed(df.groupBy("_vk", *cols).agg(
+        F.min(id_col).alias("vid"), F.count(F.lit(1)).alias("_w")))
+    pairs = within_radius(vectors, "vid", cols, eps).checkpoint()
+    weights = vectors.select(F.col("vid").alias("nbr_id"), "_w")
+    counts = pairs.join(weights, "nbr_id").groupBy("id").agg(F.sum("_w").alias("_n"))
     core = counts.where(F.col("_n") >= min_samples).select("id")
     core_o = core.select(F.col("id").alias("nbr_id"))
     core_edges = (pairs.where(F.col("id") < F.col("nbr_id")).join(core, "id").join(core_o, "nbr_id")
@@ -270,10 +303,12 @@ def dbscan(df: DataFrame, id_col: str, cols: Sequence[str], eps: float = 1.8, mi
     assigned = labels.unionByName(border)
     numbers = value_ranks(labels.select("label").distinct(), ["label"], buckets=None)
     numbered = assigned.join(numbers.select("label", F.col("n_before").cast("int").alias("_cluster")), "label")
-    is_core = F.col("_core").isNotNull()
-    out = (df.select(F.col(id_col).alias("id"))
-           .join(core.withColumn("_core", F.lit(True)), "id", "left")
-           .join(numbered.select("id", "_cluster"), "id", "left"))
-    return out.select(F.col("id").alias(id_col), is_core.alias("is_core"),
+    per_vector = (vectors.select("_vk", *cols, F.col("vid").alias("id"))
+                  .join(core.withColumn("_core", F.lit(True)), "id", "left")
+                  .join(numbered.select("id", "_cluster"), "id", "left")
+                  .drop("id"))
+    on = [df["_vk"] == per_vector["_vk"]] + [df[c].eqNullSafe(per_vector[c]) for c in cols]
+    out = df.join(per_vector, on, "left")
+    return out.select(df[id_col], F.col("_core").isNotNull().alias("is_core"),
                       F.coalesce("_cluster", F.lit(-1)).cast("int").alias("dbscan_cluster"),
                       F.col("_cluster").isNull().alias("dbscan_anomaly"))

@@ -251,3 +251,35 @@ def test_stratified_split_counts(spark, seed):
     assert sum(r.split == "test" for r in neg) == math.floor(0.3 * len(neg) + 0.5)
     shuffled = ml.stratified_split(feats.repartition(7), seed=seed).collect()
     assert sorted(got) == sorted(shuffled)
+
+
+def _with_repeats(spark):
+    df, rows = _points(spark, n=120, seed=5)
+    # a heavily repeated point: forty centers with one identical feature vector
+    rows = rows + [(10_000 + i, 0.5, 0.5, 0.5, 0.5) for i in range(40)]
+    return spark.createDataFrame(rows, "pid bigint, a double, b double, c double, d double"), rows
+
+
+def test_lof_with_a_heavily_repeated_point_matches_brute_force(spark):
+    df, rows = _with_repeats(spark)
+    k = 15
+    got = {r.pid: r.lof_score for r in neighbours.local_outlier_factor(df, "pid", COLS, k).collect()}
+    ids, d, nbrs = _brute_neighbours(rows, k)
+    kd = np.array([d[i, nbrs[i][-1]] for i in range(len(ids))])
+    lrd = np.array([1 / (np.mean([max(kd[o], d[i, o]) for o in nbrs[i]]) + 1e-10) for i in range(len(ids))])
+    lof = np.array([np.mean(lrd[nbrs[i]]) / lrd[i] for i in range(len(ids))])
+    for i, pid in enumerate(ids):
+        assert abs(got[int(pid)] - lof[i]) <= 1e-9 * max(1.0, lof[i])
+
+
+def test_dbscan_with_a_heavily_repeated_point(spark):
+    df, rows = _with_repeats(spark)
+    eps, min_samples = 0.9, 4
+    got = {r.pid: r for r in neighbours.dbscan(df, "pid", COLS, eps, min_samples).collect()}
+    ids, d, _ = _brute_neighbours(rows, 1)
+    near = d <= eps
+    core = near.sum(1) >= min_samples
+    for i, pid in enumerate(ids):
+        assert got[int(pid)].is_core == bool(core[i])
+    repeated = {got[10_000 + i].dbscan_cluster for i in range(40)}
+    assert len(repeated) == 1 and repeated != {-1}
