@@ -51,3 +51,12 @@ def test_stored_model_scores_identically(spark, fitted, scratch):
         assert abs(r.probability - r.reloaded_probability) <= 1e-12 * max(1.0, abs(r.probability))
     for part in ("classifier", "features", "scaler", "held_out_report", "held_out_auc"):
         assert os.path.exists(os.path.join(scratch, part))
+
+
+@pytest.mark.parametrize("name", ["center_features", "standardize_features"])
+def test_features_match_reference_sql(spark, sf001, name):
+    from auditlens import jobs
+    from auditlens.plans import ml_sql
+    from conftest import assert_same_rows
+    sql = {"center_features": ml_sql.CENTER_FEATURES_SQL, "standardize_features": ml_sql.STANDARDIZE_FEATURES_SQL}
+    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, sql[name], key=["center_id"], tol=1e-9)
