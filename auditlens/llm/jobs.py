@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlens.llm import packing, pieces
+from auditlens.llm import packing, pieces, quality_rules
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in sequences of 1024."""
     return packing.pack_documents(table(spark, data_dir, "documents"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return quality_rules.judge_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
