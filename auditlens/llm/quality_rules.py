@@ -124,7 +124,7 @@ def rule_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str = "lang",
     gain = F.col("k_bad") / F.greatest("n_bad", F.lit(1)) - F.col("k") / F.col("n")
     safe = (tried.where((F.col("k") < F.col("n") * share) & (F.col("k_bad") > 0) & (gain > 0))
             .where(log_binomial_tail(F.col("k"), F.col("n"), share)
-                   <= F.log(F.lit(error_level / (len(CUTOFFS) * len(RULES) * max(strata, 1)))))))
+                   <= F.log(F.lit(error_level / (len(CUTOFFS) * len(RULES) * max(strata, 1))))))
     best = safe.groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
     return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
