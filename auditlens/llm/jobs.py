@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlens.llm import packing, pieces, quality_rules
+from auditlens.llm import line_dedup, packing, pieces, quality_rules
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules.judge_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"))
