@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlens.llm import line_dedup, packing, pieces, quality_rules
+from auditlens.llm import line_dedup, near_duplicates, packing, pieces, quality_rules
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,8 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
     return line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class, copies and number of links of every document among near duplicates."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
