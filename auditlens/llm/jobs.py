@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auditlens.llm import line_dedup, near_duplicates, packing, pieces, quality_rules
+from auditlens.llm import language, line_dedup, near_duplicates, packing, personal_data, pieces
+from auditlens.llm import quality_classifier, quality_rules, toxicity, vector_search
+from auditlens.llm.samples import remainder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +37,38 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class, copies and number of links of every document among near duplicates."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon learned from four fifths of the labelled ones."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    scored = toxicity.score_toxicity(docs, *toxicity.learn_lexicon(docs, labels.where(remainder(5) != 0)))
+    return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_matches")
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the rows whose language is known."""
+    docs = table(spark, data_dir, "documents")
+    found = language.predict_language(docs, language.learn_languages(docs.where(remainder(3) != 1)))
+    return found.select("doc_id", (remainder(3) == 1).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    scored = quality_classifier.score_quality(docs, quality_classifier.learn_quality(docs, labels.where(remainder(5) != 0)))
+    return scored.select("doc_id", (remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_passages")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return vector_search.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of what the rules find, and all spans."""
+    docs = table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_spans(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("rule_spans", 256).alias("base_sha256"), "spans")
