@@ -106,8 +106,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     placed = lines.join(first, ["key", "chars"])
     is_first = F.struct(*AT) == F.col("first")
     copies = placed.where(~is_first).select(*AT)
+    firsts = stored(placed.where(is_first).select(*AT, "size", "signature", "front"), "first-lines")
 
-    fronts = placed.where(is_first).select(*AT, "size", "signature", F.posexplode("front").alias("position", "word"))
+    # Dealt by word once; the aggregate and both joins below use the same shuffle.
+    fronts = firsts.select(*AT, "size", "signature", F.posexplode("front").alias("position", "word")).repartition("word")
     earliest = fronts.groupBy("word").agg(F.min(F.struct(*AT, "size", "signature", "position")).alias("early"))
     near = F.coalesce(_may_match("f", "early"), F.lit(False))
     late = fronts.alias("f").join(earliest, "word").select("f.*", "early", near.alias("near"))
@@ -117,11 +119,15 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     pairs = stored(with_first.withColumn("near", F.lit(True)).union(with_all.withColumn("near", F.lit(False))).distinct(), "line-pairs")
     matched = stored(_matches(docs, pairs.drop("near").distinct()), "line-matches")
 
-    open_lines = pairs.where("near").select(*AT).distinct().join(matched, AT, "left_anti")
-    open_fronts = fronts.join(open_lines, AT, "left_semi")
-    again = (open_fronts.alias("l").join(fronts.alias("e"), "word").where(_may_match("l", "e"))
-             .select("l.doc_id", "l.line", F.col("e.doc_id").alias("early_doc"), F.col("e.line").alias("early_line")).distinct())
-    return copies.union(matched).union(_matches(docs, again)).distinct()
+    open_lines = stored(pairs.where("near").select(*AT).distinct().join(matched, AT, "left_anti"), "open-lines")
+    if open_lines.isEmpty():
+        return copies.union(matched)
+    open_fronts = firsts.join(open_lines, AT, "left_semi").select(
+        *AT, "size", "signature", F.posexplode("front").alias("position", "word"))
+    again = stored(open_fronts.alias("l").join(fronts.alias("e"), "word").where(_may_match("l", "e"))
+                   .select("l.doc_id", "l.line", F.col("e.doc_id").alias("early_doc"), F.col("e.line").alias("early_line"))
+                   .distinct().join(pairs, [*AT, "early_doc", "early_line"], "left_anti"), "more-line-pairs")
+    return copies.union(matched) if again.isEmpty() else copies.union(matched).union(_matches(docs, again))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
