@@ -246,7 +246,7 @@ def local_outlier_factor(df: DataFrame, id_col: str, cols: Sequence[str], k: int
     return lof.select(id_col, "lof_score", (F.col("lof_score") > F.lit(cut)).alias("lof_anomaly"))
 
 
-def min_label_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def min_label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components: (id, label), label = the smallest id in the component.
 
     Label propagation with pointer jumping: each round a vertex takes the
@@ -259,7 +259,7 @@ def min_label_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr = (both.join(labels.withColumnRenamed("id", "dst"), "dst")
                .groupBy("src").agg(F.min("label").alias("_nbr")))
         step = (labels.join(nbr.withColumnRenamed("src", "id"), "id", "left")

@@ -189,8 +189,9 @@ def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     count from the bucketed rank table, so no positive-negative pairs are
     formed. One row: auc, n_pos, n_neg.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).select(
-        F.col(score).cast("double").alias("_s"), F.col(label).alias("_y"))
+        F.col(score).cast("double").alias("_s"), F.col(label).alias("_y")).checkpoint()  # both sides of the join below see the same doubles
     neg = value_ranks(rows.withColumn("_w", (~F.col("_y")).cast("bigint")), ["_s"], weight="_w")
     pos = rows.where(F.col("_y")).groupBy("_s").agg(F.count(F.lit(1)).alias("_np"))
     wins = pos.join(neg, "_s").select(

@@ -25,7 +25,7 @@ FROM candidate
 
 EXPAND_SEATS_SQL = """
 SELECT room_id, exam_center_id, CAST(s AS INTEGER) AS seat_no, CAST((s - 1) // 6 + 1 AS INTEGER) AS seat_row,
-       CAST((s - 1) % 6 + 1 AS INTEGER) AS seat_column, 'S' || lpad(CAST(s AS VARCHAR), 3, '0') AS seat_label
+       CAST((s - 1) % 6 + 1 AS INTEGER) AS seat_column, printf('S%03d', s) AS seat_label
 FROM (SELECT room_id, exam_center_id, unnest(range(1, capacity + 1)) AS s FROM room WHERE capacity >= 1)
 """
 

@@ -12,12 +12,12 @@ import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import factor_label, round_half_even, seeded_uniform_key
 from ..operators import boosting, clustering, forest, neighbours
-from ..operators.ranking import attach_ranks, value_ranks
+from ..operators.ranking import attach_ranks
 from ..operators.statistics import classification_report, flag_metrics, roc_auc
 from ..sources.schemas import FEATURES
 from .warehouse import Warehouse
@@ -153,15 +153,14 @@ def model_shap(spark, model: RiskModel, features: DataFrame, path: str) -> DataF
 def top_factors(contributions: DataFrame, k: int = 3) -> DataFrame:
     """The k largest absolute contributions per center as 'name (+0.000)'.
 
-    Equal absolute values put the later feature first. The ranking uses the
-    bucketed rank operator grouped by center, each center holding ten rows.
+    Equal absolute values put the later feature first. Each center holds ten rows.
     """
     order = F.create_map(*[x for i, f in enumerate(FEATURES) for x in (F.lit(f), F.lit(i))])
     rows = contributions.select("center_id", "feature", "shap_value",
                                 F.abs("shap_value").alias("_abs"), order[F.col("feature")].alias("_pos"))
-    ranked = attach_ranks(rows, ["_abs", "_pos"], ["center_id"], descending=True, buckets=1)
-    top = ranked.where(F.col("n_before") < k).select(
-        "center_id", (F.col("n_before") + 1).alias("_k"), factor_label("feature", "shap_value").alias("_label"))
+    largest = Window.partitionBy("center_id").orderBy(F.desc("_abs"), F.desc("_pos"))
+    top = rows.withColumn("_k", F.row_number().over(largest)).where(F.col("_k") <= k).select(
+        "center_id", "_k", factor_label("feature", "shap_value").alias("_label"))
     return (top.groupBy("center_id").pivot("_k", list(range(1, k + 1))).agg(F.first("_label"))
             .select("center_id", *[F.col(str(i)).alias(f"top_factor_{i}") for i in range(1, k + 1)]))
 
@@ -169,9 +168,7 @@ def top_factors(contributions: DataFrame, k: int = 3) -> DataFrame:
 def shap_importance(contributions: DataFrame) -> DataFrame:
     """Features by mean absolute contribution; equal values share a rank."""
     means = contributions.groupBy("feature").agg(F.avg(F.abs("shap_value")).alias("mean_abs"))
-    ranks = value_ranks(means, ["mean_abs"], descending=True, buckets=1)
-    return ranks.join(means, "mean_abs").select(
-        "feature", "mean_abs", (F.col("n_before") + 1).cast("int").alias("importance_rank"))
+    return means.withColumn("importance_rank", F.rank().over(Window.orderBy(F.desc("mean_abs"))))  # one row per feature
 
 
 def with_probability(df: DataFrame, p: str, out: str = "risk_probability") -> DataFrame:

@@ -1,8 +1,8 @@
 """Sinks: header CSV exports and run-scoped, append-only history tables.
 
 Run tables are folders of Parquet partitioned by ``run_id`` and attempt. A
-run writes every table into a fresh attempt folder, then publishes a one-row
-marker under ``_committed`` naming that attempt; readers only see committed
+run writes every table into a fresh attempt folder, then adds a marker under
+``_committed`` that names the attempt for each table; readers only see committed
 attempts, so a stopped run is invisible and a re-run replaces only its own
 run, all at once.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,38 +47,33 @@ def write_part(df: DataFrame, root: str, table: str, run_id: str, attempt: str)
         os.path.join(root, table, f"run_id={run_id}", f"attempt={attempt}"))
 
 
-def commit(spark: SparkSession, root: str, run_id: str, attempt: str) -> None:
-    """Publish the attempt as the run's content; written after every table.
+def commit(spark: SparkSession, root: str, tables: list[str], run_id: str, attempt: str) -> None:
+    """Publish the attempt as the run's content of these tables; written after every table.
 
-    The marker names one attempt, so a re-run switches readers from the old
-    attempt to the new one in a single marker write and never shows a mix.
+    Each commit adds one marker file and removes none. So readers switch from
+    the old attempt to the new one for all tables at once, and a stop before
+    the file is complete leaves the earlier attempt in place.
     """
-    marker = spark.range(1).select(F.lit(run_id).alias("run_id"), F.lit(attempt).alias("attempt"),
-                                   F.current_timestamp().alias("committed_at"))
-    marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(_committed_path(root), f"marker={run_id}"))
+    marker = spark.createDataFrame([(t, run_id, attempt) for t in tables], "table_name string, run_id string, attempt string")
+    marker.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(_committed_path(root))
 
 
-def committed_runs(spark: SparkSession, root: str) -> DataFrame | None:
-    """(run_id, attempt) of every committed run, or None when there is none."""
+def committed_runs(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """The newest committed attempt of every run of a table; empty before the first commit."""
     try:
-        return spark.read.parquet(_committed_path(root)).select("run_id", "attempt").distinct()
-    except AnalysisException:
-        return None
+        markers = spark.read.parquet(_committed_path(root))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    newest = markers.where(F.col("table_name") == table).groupBy("run_id").agg(
+        F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt"))
+    return {r["run_id"]: r["attempt"] for r in newest.collect()}
 
 
 def read_committed(spark: SparkSession, root: str, table: str, run_id: str | None = None) -> DataFrame | None:
-    """Rows of the committed attempt of every run (or one run) of a table."""
-    runs = committed_runs(spark, root)
-    if runs is None:
-        return None
-    if run_id is not None:
-        runs = runs.where(F.col("run_id") == run_id)
-    pattern = f"run_id={run_id}" if run_id is not None else "run_id=*"
-    base = os.path.join(root, table)
-    try:
-        data = spark.read.option("basePath", base).parquet(os.path.join(base, pattern, "attempt=*"))
-    except AnalysisException:
-        return None
-    data = (data.withColumn("run_id", F.col("run_id").cast("string"))
-            .withColumn("attempt", F.col("attempt").cast("string")))
-    return data.join(F.broadcast(runs), ["run_id", "attempt"], "left_semi").drop("attempt")
+    """Rows of the committed attempt of every run (or one run) of a table, or None when there is none."""
+    runs = committed_runs(spark, root, table)
+    parts = [spark.read.parquet(os.path.join(root, table, f"run_id={run}", f"attempt={attempt}")).withColumn("run_id", F.lit(run))
+             for run, attempt in sorted(runs.items()) if run_id in (None, run)]
+    return reduce(DataFrame.unionByName, parts) if parts else None

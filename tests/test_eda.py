@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from auditlens import jobs
 from auditlens.plans import eda_sql
 
-from conftest import assert_same_rows
+from reference_rows import assert_same_rows
 
 CASES = [
     (jobs.score_summary, eda_sql.SCORE_SUMMARY_SQL, None, None),

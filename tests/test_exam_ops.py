@@ -9,7 +9,7 @@ from auditlens.plans import exam_ops, exam_ops_sql
 from auditlens.plans.history import latest_risk_snapshot, monthly_integrity_report, read_history
 from auditlens.plans.warehouse import Warehouse
 
-from conftest import assert_same_rows
+from reference_rows import assert_same_rows
 
 CASES = [
     (jobs.candidate_score_percentile, exam_ops_sql.CANDIDATE_SCORE_PERCENTILE_SQL, ["allocation_id"]),

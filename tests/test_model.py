@@ -57,6 +57,6 @@ def test_stored_model_scores_identically(spark, fitted, scratch):
 def test_features_match_reference_sql(spark, sf001, name):
     from auditlens import jobs
     from auditlens.plans import ml_sql
-    from conftest import assert_same_rows
+    from reference_rows import assert_same_rows
     sql = {"center_features": ml_sql.CENTER_FEATURES_SQL, "standardize_features": ml_sql.STANDARDIZE_FEATURES_SQL}
     assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, sql[name], key=["center_id"], tol=1e-9)

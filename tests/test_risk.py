@@ -3,7 +3,7 @@ import pytest
 from auditlens import jobs
 from auditlens.plans import risk_sql, warehouse_sql
 
-from conftest import assert_same_rows
+from reference_rows import assert_same_rows
 
 CASES = [
     (jobs.build_dim_center, warehouse_sql.BUILD_DIM_CENTER_SQL, ["center_id"], False),
