@@ -35,9 +35,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _words(content: str) -> Column:
-    """Distinct words of a line as hashes; the blank left by outer or double white space is none."""
-    spaced = F.split(F.translate(content, "\t\r\f\v", "    "), " ")
-    return F.array_distinct(F.transform(F.array_remove(spaced, ""), lambda w: F.hash(w)))
+    """Words of a line; the blank left by outer or double white space is none."""
+    return F.array_remove(F.split(F.translate(content, "\t\r\f\v", "    "), " "), "")
+
+
+def _word_set(content: str) -> Column:
+    """Distinct words of a line as hashes."""
+    return F.array_distinct(F.transform(_words(content), lambda w: F.hash(w)))
 
 
 def _rarity(docs: DataFrame) -> DataFrame:
@@ -56,18 +60,22 @@ def _rarity(docs: DataFrame) -> DataFrame:
     return levels.groupBy().agg(F.transform(F.array_sort(F.collect_list(F.struct("counter", "level"))), lambda x: x["level"]))
 
 
-def _prefixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines of enough words: place, identity, number of words, signature and the rare words at their front."""
-    lines = _lines(docs).select(*AT, F.xxhash64("content").alias("key"), F.length("content").alias("chars"),
-                                _words("content").alias("words")).where(F.size("words") >= min_words)
-    ordered = F.expr(f"sort_array(transform(words, w -> shiftleft(cast(get(levels, pmod(w, {COUNTERS})) as long), 32)"
-                     " | (w + 2147483648L)))")
-    signature = F.expr("aggregate(words, 0L, (s, w) -> s ^ shiftleft(1L, w & 63))")
-    return (lines.withColumn("levels", _rarity(docs).scalar())
-            .select(*AT, "key", "chars", F.size("words").alias("size"), signature.alias("signature"), ordered.alias("ordered"))
-            .withColumn("front", F.expr("transform(slice(ordered, 1, size - cast((4 * size + 4) div 5 as int) + 1),"
-                                              " w -> cast((w & 4294967295L) - 2147483648L as int))"))
-            .drop("ordered"))
+def _prefixes(docs: DataFrame) -> DataFrame:
+    """Of every line: place, identity, number of different words, signature and the rare words at its front.
+
+    A word becomes one number, rarity above hash. Without nulls among them, Spark
+    sorts these numbers as plain longs.
+    """
+    ordered = F.expr(f"array_distinct(sort_array(transform(words, w -> (w + 2147483648L)"
+                     f" | shiftleft(cast(coalesce(get(levels, pmod(w, {COUNTERS})), 0) as long), 32))))")
+    signature = F.expr("aggregate(ordered, 0L, (s, w) -> s ^ shiftleft(1L, cast(w & 63 as int)))")
+    front = F.expr("transform(slice(ordered, 1, size(ordered) - cast((4 * size(ordered) + 4) div 5 as int) + 1),"
+                   " w -> cast((w & 4294967295L) - 2147483648L as int))")
+    return (_lines(docs).withColumn("levels", _rarity(docs).scalar())
+            .select(*AT, F.xxhash64("content").alias("key"), F.length("content").alias("chars"), "levels",
+                    F.transform(_words("content"), lambda w: F.hash(w)).alias("words"))
+            .select(*AT, "key", "chars", ordered.alias("ordered"))
+            .select(*AT, "key", "chars", F.size("ordered").alias("size"), signature.alias("signature"), front.alias("front")))
 
 
 def _may_match(late: str, early: str) -> Column:
@@ -78,14 +86,21 @@ def _may_match(late: str, early: str) -> Column:
         and 9 * bit_count({late}.signature ^ {early}.signature) <= {late}.size + {early}.size""")
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written and read back; its size is then known, so that Spark broadcasts it only if it is small."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _matches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The later lines of those pairs (doc_id, line, early_doc, early_line) whose word sets match."""
-    involved = pairs.select(*AT).union(pairs.select("early_doc", "early_line")).distinct()
-    per_doc = involved.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    involved = pairs.select(*AT).union(pairs.select("early_doc", "early_line"))
+    per_doc = _stored(involved.groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "lines-to-compare")
     words = (docs.select(F.col("doc_id").cast("long"), "text").join(per_doc, "doc_id")
              .select("doc_id", F.explode("lines").alias("line"), F.split("text", "\n").alias("all"))
              .select("doc_id", "line", F.expr("get(all, line)").alias("content"))
-             .select("doc_id", "line", _words("content").alias("words")).dropDuplicates(AT))
+             .select("doc_id", "line", _word_set("content").alias("words")).dropDuplicates(AT))
     early = words.select(F.col("doc_id").alias("early_doc"), F.col("line").alias("early_line"), F.col("words").alias("early_words"))
     shared = F.size(F.array_intersect("words", "early_words"))
     return (pairs.join(words, AT).join(early, ["early_doc", "early_line"])
@@ -94,19 +109,13 @@ def _matches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Places (doc_id, line from 0) of all lines that match an earlier line; earlier is by doc_id, then line."""
-    spark = docs.sparkSession
-
-    def stored(df: DataFrame, label: str) -> DataFrame:
-        path = scratch_path(spark, label)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    lines = stored(_prefixes(docs, min_words), "line-prefixes")
+    lines = _stored(_prefixes(docs), "line-prefixes").where(F.col("size") >= min_words)
     first = lines.groupBy("key", "chars").agg(F.min(F.struct(*AT)).alias("first"))
-    placed = lines.join(first, ["key", "chars"])
     is_first = F.struct(*AT) == F.col("first")
-    copies = placed.where(~is_first).select(*AT)
-    firsts = stored(placed.where(is_first).select(*AT, "size", "signature", "front"), "first-lines")
+    placed = _stored(lines.join(first, ["key", "chars"]).select(
+        *AT, "size", "signature", F.when(is_first, F.col("front")).alias("front")), "placed-lines")
+    copies = placed.where("front is null").select(*AT)
+    firsts = placed.where("front is not null")
 
     # Dealt by word once; the aggregate and both joins below use the same shuffle.
     fronts = firsts.select(*AT, "size", "signature", F.posexplode("front").alias("position", "word")).repartition("word")
@@ -116,15 +125,15 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     with_first = late.where("near").select(*AT, F.col("early.doc_id").alias("early_doc"), F.col("early.line").alias("early_line"))
     with_all = (late.where("not near").alias("l").join(fronts.alias("e"), "word").where(_may_match("l", "e"))
                 .select("l.doc_id", "l.line", F.col("e.doc_id").alias("early_doc"), F.col("e.line").alias("early_line")))
-    pairs = stored(with_first.withColumn("near", F.lit(True)).union(with_all.withColumn("near", F.lit(False))).distinct(), "line-pairs")
-    matched = stored(_matches(docs, pairs.drop("near").distinct()), "line-matches")
+    pairs = _stored(with_first.withColumn("near", F.lit(True)).union(with_all.withColumn("near", F.lit(False))).distinct(), "line-pairs")
+    matched = _stored(_matches(docs, pairs.drop("near").distinct()), "line-matches")
 
-    open_lines = stored(pairs.where("near").select(*AT).distinct().join(matched, AT, "left_anti"), "open-lines")
+    open_lines = _stored(pairs.where("near").select(*AT).distinct().join(matched, AT, "left_anti"), "open-lines")
     if open_lines.isEmpty():
         return copies.union(matched)
     open_fronts = firsts.join(open_lines, AT, "left_semi").select(
         *AT, "size", "signature", F.posexplode("front").alias("position", "word"))
-    again = stored(open_fronts.alias("l").join(fronts.alias("e"), "word").where(_may_match("l", "e"))
+    again = _stored(open_fronts.alias("l").join(fronts.alias("e"), "word").where(_may_match("l", "e"))
                    .select("l.doc_id", "l.line", F.col("e.doc_id").alias("early_doc"), F.col("e.line").alias("early_line"))
                    .distinct().join(pairs, [*AT, "early_doc", "early_line"], "left_anti"), "more-line-pairs")
     return copies.union(matched) if again.isEmpty() else copies.union(matched).union(_matches(docs, again))
@@ -140,6 +149,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     names.
     """
     gone = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_gone"))
+    gone = _stored(gone, "repeated-lines")
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
     out = docs.join(gone, docs["doc_id"] == gone["_doc_id"], "left").withColumn(
         "text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
