@@ -10,10 +10,11 @@ All matches are found, by an exact set-similarity join:
   the front to leave room for the overlap (positional filter), and have similar
   sizes (length filter). A 64-bit parity signature bounds the number of words
   by which two lines differ, without loss.
-* Lines that share a word are first compared with the earliest of them. Only
-  lines unlike that one meet all others. So a large group of variants of one
-  line costs one comparison each. Lines that looked like an earliest line, but
-  don't match any after the exact check, are compared with all in a second pass.
+* Lines that share a word are first held against the earliest of them. Only
+  lines unlike that one meet all others. Each line is then compared with its
+  earliest likely match alone, so a large group of variants of one line costs
+  one comparison each. Lines that don't match it after the exact check are
+  compared with all their others in a second pass.
 
 DataFrame functions only. Words are compared by 32-bit hashes.
 """
@@ -34,9 +35,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
 
 
-def _words(content: str) -> Column:
-    """Words of a line; the blank left by outer or double white space is none."""
-    return F.array_remove(F.split(F.translate(content, "\t\r\f\v", "    "), " "), "")
+def _words(text: str) -> Column:
+    """Words of a text; the blank left by outer or double white space is none."""
+    spaced = F.col(text)
+    for white in "\n\t\r\f\v":  # far cheaper than translate() where a character is absent
+        spaced = F.replace(spaced, F.lit(white), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _word_set(content: str) -> Column:
@@ -50,7 +54,7 @@ def _rarity(docs: DataFrame) -> DataFrame:
     Words share a fixed number of counters, so frequent words stand out at any
     vocabulary size. The order that results only has to be the same everywhere.
     """
-    words = docs.select(F.explode(F.split(F.translate("text", "\n\t\r\f\v", "     "), " ")).alias("word"))
+    words = docs.select(F.explode(_words("text")).alias("word"))
     counts = words.groupBy(F.pmod(F.hash("word"), F.lit(COUNTERS)).alias("counter")).count()
     path = scratch_path(docs.sparkSession, "word-counts")
     counts.write.parquet(path)
@@ -78,6 +82,13 @@ def _prefixes(docs: DataFrame) -> DataFrame:
             .select(*AT, "key", "chars", F.size("ordered").alias("size"), signature.alias("signature"), front.alias("front")))
 
 
+def _fronts(lines: DataFrame) -> DataFrame:
+    """One row for every word at the front of a line."""
+    known = " and ".join(f"{name} is not null" for name in (*AT, "size", "signature"))
+    return (lines.where(known).select(*AT, "size", "signature", F.posexplode("front").alias("position", "word"))
+            .where("word is not null"))
+
+
 def _may_match(late: str, early: str) -> Column:
     """Whether a line may match an earlier one, by place, sizes, positions of the shared word and signatures."""
     return F.expr(f"""({early}.doc_id < {late}.doc_id or {early}.doc_id = {late}.doc_id and {early}.line < {late}.line)
@@ -117,25 +128,26 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     copies = placed.where("front is null").select(*AT)
     firsts = placed.where("front is not null")
 
-    # Dealt by word once; the aggregate and both joins below use the same shuffle.
-    fronts = firsts.select(*AT, "size", "signature", F.posexplode("front").alias("position", "word")).repartition("word")
-    earliest = fronts.groupBy("word").agg(F.min(F.struct(*AT, "size", "signature", "position")).alias("early"))
+    # Dealt by word once; the aggregate and both joins below use the same shuffle, as all see the same filter.
+    fronts = _fronts(firsts)
+    dealt = fronts.repartition("word")
+    earliest = dealt.groupBy("word").agg(F.min(F.struct(*AT, "size", "signature", "position")).alias("early"))
     near = F.coalesce(_may_match("f", "early"), F.lit(False))
-    late = fronts.alias("f").join(earliest, "word").select("f.*", "early", near.alias("near"))
-    with_first = late.where("near").select(*AT, F.col("early.doc_id").alias("early_doc"), F.col("early.line").alias("early_line"))
-    with_all = (late.where("not near").alias("l").join(fronts.alias("e"), "word").where(_may_match("l", "e"))
-                .select("l.doc_id", "l.line", F.col("e.doc_id").alias("early_doc"), F.col("e.line").alias("early_line")))
-    pairs = _stored(with_first.withColumn("near", F.lit(True)).union(with_all.withColumn("near", F.lit(False))).distinct(), "line-pairs")
-    matched = _stored(_matches(docs, pairs.drop("near").distinct()), "line-matches")
-
-    open_lines = _stored(pairs.where("near").select(*AT).distinct().join(matched, AT, "left_anti"), "open-lines")
-    if open_lines.isEmpty():
-        return copies.union(matched)
-    open_fronts = firsts.join(open_lines, AT, "left_semi").select(
-        *AT, "size", "signature", F.posexplode("front").alias("position", "word"))
+    late = dealt.alias("f").join(earliest, "word").select("f.*", "early", near.alias("near"))
+    with_first = late.where("near").select(*AT, F.struct("early.doc_id", "early.line").alias("early"), F.lit(True).alias("near"))
+    with_all = (late.where("not near").alias("l").join(dealt.alias("e"), "word").where(_may_match("l", "e"))
+                .select("l.doc_id", "l.line", F.struct("e.doc_id", "e.line").alias("early"), F.lit(False).alias("near")))
+    # One candidate settles most lines. The others are compared with all of theirs below.
+    likely = _stored(with_first.union(with_all).groupBy(*AT).agg(
+        F.min("early").alias("early"), (F.max("near") | (F.min("early") != F.max("early"))).alias("more")), "likely-matches")
+    matched = _stored(_matches(docs, likely.select(*AT, F.col("early.doc_id").alias("early_doc"), F.col("early.line").alias("early_line"))),
+                      "line-matches")
+
+    open_lines = _stored(likely.where("more").select(*AT).join(matched, AT, "left_anti"), "open-lines")
+    open_fronts = _stored(_fronts(firsts.join(open_lines, AT, "left_semi")), "open-fronts")
     again = _stored(open_fronts.alias("l").join(fronts.alias("e"), "word").where(_may_match("l", "e"))
-                   .select("l.doc_id", "l.line", F.col("e.doc_id").alias("early_doc"), F.col("e.line").alias("early_line"))
-                   .distinct().join(pairs, [*AT, "early_doc", "early_line"], "left_anti"), "more-line-pairs")
+                    .select("l.doc_id", "l.line", F.col("e.doc_id").alias("early_doc"), F.col("e.line").alias("early_line"))
+                    .distinct(), "more-line-pairs")
     return copies.union(matched) if again.isEmpty() else copies.union(matched).union(_matches(docs, again))
 
 
