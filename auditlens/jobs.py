@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators.neighbours import checkpointed
 from .plans import eda, etl, exam_ops, history, ml, quality, risk, runs, views
 from .plans.warehouse import Warehouse
 from .session import scratch_path
+from .sources.sinks import write_csv
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -75,8 +77,10 @@ def complaint_percentile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def center_performance_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per center: allocation, attendance, score statistics, complaints and incidents."""
-    return risk.center_performance_summary(_wh(spark, raw_dir))
+    """Per center: allocation, attendance, score statistics, complaints and incidents; also a named view for SQL."""
+    summary = risk.center_performance_summary(_wh(spark, raw_dir))
+    summary.createOrReplaceTempView(views.PERFORMANCE_VIEW)
+    return summary
 
 
 # --- star schema -----------------------------------------------------------
@@ -168,14 +172,21 @@ def anova_cctv_tiers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return eda.anova_cctv_tiers(_wh(spark, raw_dir))
 
 
-def infrastructure_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Pearson matrix of four infrastructure measures and complaint count."""
-    return eda.infrastructure_correlation(_wh(spark, raw_dir))
+def _exported(df: DataFrame, path: str) -> DataFrame:
+    """``df``, computed once and also written as CSV with a header."""
+    df = checkpointed(df)
+    write_csv(df, path, single_file=True)
+    return df
 
 
-def zscore_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Centers whose mean score is more than two population deviations out."""
-    return eda.zscore_outliers(_wh(spark, raw_dir))
+def infrastructure_correlation(spark: SparkSession, raw_dir: str, export_path: str | None = None) -> DataFrame:
+    """Pearson matrix of four infrastructure measures and complaint count, also exported as CSV."""
+    return _exported(eda.infrastructure_correlation(_wh(spark, raw_dir)), export_path or scratch_path(spark, "correlation"))
+
+
+def zscore_outliers(spark: SparkSession, raw_dir: str, export_path: str | None = None) -> DataFrame:
+    """Every center, flagged if its mean score is over two population deviations out; also exported as CSV."""
+    return _exported(eda.zscore_outliers(_wh(spark, raw_dir)), export_path or scratch_path(spark, "outliers"))
 
 
 def iqr_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -259,9 +270,14 @@ def assign_surrogate_keys(spark: SparkSession, raw_dir: str, last_id: int = 0) -
 
 # --- data quality and loading ---------------------------------------------------
 
-def validation_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """One row per issue found in the raw tables."""
-    return quality.validation_report(_wh(spark, raw_dir).raw)
+def validation_report(spark: SparkSession, raw_dir: str, report_path: str | None = None, strict: bool = False) -> DataFrame:
+    """One row per issue found in the raw tables, stored as Parquet; with ``strict``, any issue then raises."""
+    path = report_path or scratch_path(spark, "validation")
+    quality.validation_report(_wh(spark, raw_dir).raw).write.parquet(path)
+    report = spark.read.parquet(path)
+    if strict and not report.isEmpty():
+        raise quality.ValidationError(f"the raw tables have issues; see {path}")
+    return report
 
 
 def orphan_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -141,19 +141,22 @@ def outlier_flag_metrics(wh: Warehouse) -> DataFrame:
     return z.unionByName(q)
 
 
-def qualify_results(wh: Warehouse) -> DataFrame:
-    """Every present row: qualified when the total reaches the national median."""
+def _with_qualification(wh: Warehouse) -> DataFrame:
     median = exact_quantiles(present_scores(wh), "total_score", [0.5]).select("quantile").scalar()
     status = (F.when(F.col("total_score").isNull(), F.lit(None).cast("string"))
               .when(F.col("total_score") >= median, F.lit("qualified")).otherwise(F.lit("not_qualified")))
-    return wh.present.select("allocation_id", "candidate_id", "total_score",
+    return wh.present.select("allocation_id", "candidate_id", "center_id", "total_score",
                              status.alias("qualification_status"))
 
 
+def qualify_results(wh: Warehouse) -> DataFrame:
+    """Every present row: qualified when the total reaches the national median."""
+    return _with_qualification(wh).drop("center_id")
+
+
 def pass_rate_ci(wh: Warehouse, z: float = 1.96) -> DataFrame:
-    q = qualify_results(wh).select("allocation_id", (F.col("qualification_status") == "qualified").alias("_pass"))
-    rows = wh.present.select("allocation_id", "center_id").where(F.col("center_id").isNotNull()).join(
-        q, "allocation_id", "left")
+    rows = _with_qualification(wh).where(F.col("center_id").isNotNull()).select(
+        "center_id", (F.col("qualification_status") == "qualified").alias("_pass"))
     return wald_interval(rows, "center_id", "_pass", z)
 
 

@@ -132,6 +132,13 @@ def test_kmeans_laws(spark):
         assert all(own <= np.linalg.norm(x[r.pid] - m) + 1e-9 for m in means.values())
 
 
+def test_kmeans_does_not_depend_on_partitioning(spark):
+    df, _ = _points(spark)
+    one, seven = ({r.pid: r.kmeans_segment for r in clustering.kmeans_segments(df.repartition(n), "pid", COLS, restarts=2).collect()}
+                  for n in (1, 7))
+    assert one == seven
+
+
 def test_forecast_reproduces_trend_and_weekly_cycle(spark):
     start = dt.date(2026, 3, 2)
     week = [3.0, 5.0, 4.0, 8.0, 6.0, 2.0, 1.0]
