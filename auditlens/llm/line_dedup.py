@@ -8,7 +8,7 @@ All matches are found, by an exact set-similarity join:
 * The words of a line are ordered from rare to common. Two matching lines must
   share a word among the first fifth of each (prefix filter), near enough to
   the front to leave room for the overlap (positional filter), and have similar
-  sizes (length filter). A 64-bit parity signature bounds the number of words
+  sizes (length filter). A 128-bit parity signature bounds the number of words
   by which two lines differ, without loss.
 * Lines that share a word are first held against the earliest of them. Only
   lines unlike that one meet all others. Each line is then compared with its
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from auditlens.session import scratch_path
 
 MIN_WORDS = 5
-COUNTERS = 1 << 18
+COUNTERS = 1 << 21
+BLOCK = 1 << 10  # counters gathered at a time
 AT = ["doc_id", "line"]
 
 
@@ -49,19 +50,18 @@ def _word_set(content: str) -> Column:
 
 
 def _rarity(docs: DataFrame) -> DataFrame:
-    """One row with a number for each word counter: four times the binary logarithm of its count.
+    """One row with a number for each word counter: three times the binary logarithm of its count.
 
     Words share a fixed number of counters, so frequent words stand out at any
     vocabulary size. The order that results only has to be the same everywhere.
     """
     words = docs.select(F.explode(_words("text")).alias("word"))
     counts = words.groupBy(F.pmod(F.hash("word"), F.lit(COUNTERS)).alias("counter")).count()
-    path = scratch_path(docs.sparkSession, "word-counts")
-    counts.write.parquet(path)
     every = docs.sparkSession.range(COUNTERS).select(F.col("id").cast("int").alias("counter"))
-    level = F.coalesce(F.round(4 * F.log2("count")).cast("int"), F.lit(0))
-    levels = every.join(docs.sparkSession.read.parquet(path), "counter", "left").select("counter", level.alias("level"))
-    return levels.groupBy().agg(F.transform(F.array_sort(F.collect_list(F.struct("counter", "level"))), lambda x: x["level"]))
+    level = F.coalesce(F.round(3 * F.log2("count")), F.lit(0)).cast("byte")
+    blocks = every.join(_stored(counts, "word-counts"), "counter", "left").groupBy(F.expr(f"counter div {BLOCK}").alias("block")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("counter", level.alias("level")))), lambda x: x["level"]).alias("levels"))
+    return blocks.groupBy().agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("block", "levels"))), lambda x: x["levels"])))
 
 
 def _prefixes(docs: DataFrame) -> DataFrame:
@@ -72,20 +72,22 @@ def _prefixes(docs: DataFrame) -> DataFrame:
     """
     ordered = F.expr(f"array_distinct(sort_array(transform(words, w -> (w + 2147483648L)"
                      f" | shiftleft(cast(coalesce(get(levels, pmod(w, {COUNTERS})), 0) as long), 32))))")
-    signature = F.expr("aggregate(ordered, 0L, (s, w) -> s ^ shiftleft(1L, cast(w & 63 as int)))")
+    # Bit 6 of a word says which half of the signature it changes; `bits` is both halves, one xor the other.
+    bits = F.expr("aggregate(ordered, 0L, (s, w) -> s ^ shiftleft(1L, cast(w & 63 as int)))")
+    upper = F.expr("aggregate(ordered, 0L, (s, w) -> s ^ shiftleft((w >> 6) & 1L, cast(w & 63 as int)))")
     front = F.expr("transform(slice(ordered, 1, size(ordered) - cast((4 * size(ordered) + 4) div 5 as int) + 1),"
                    " w -> cast((w & 4294967295L) - 2147483648L as int))")
     return (_lines(docs).withColumn("levels", _rarity(docs).scalar())
             .select(*AT, F.xxhash64("content").alias("key"), F.length("content").alias("chars"), "levels",
                     F.transform(_words("content"), lambda w: F.hash(w)).alias("words"))
             .select(*AT, "key", "chars", ordered.alias("ordered"))
-            .select(*AT, "key", "chars", F.size("ordered").alias("size"), signature.alias("signature"), front.alias("front")))
+            .select(*AT, "key", "chars", F.size("ordered").alias("size"), bits.alias("bits"), upper.alias("upper"), front.alias("front")))
 
 
 def _fronts(lines: DataFrame) -> DataFrame:
     """One row for every word at the front of a line."""
-    known = " and ".join(f"{name} is not null" for name in (*AT, "size", "signature"))
-    return (lines.where(known).select(*AT, "size", "signature", F.posexplode("front").alias("position", "word"))
+    known = " and ".join(f"{name} is not null" for name in (*AT, "size", "bits", "upper"))
+    return (lines.where(known).select(*AT, "size", "bits", "upper", F.posexplode("front").alias("position", "word"))
             .where("word is not null"))
 
 
@@ -94,7 +96,8 @@ def _may_match(late: str, early: str) -> Column:
     return F.expr(f"""({early}.doc_id < {late}.doc_id or {early}.doc_id = {late}.doc_id and {early}.line < {late}.line)
         and 5 * least({late}.size, {early}.size) >= 4 * greatest({late}.size, {early}.size)
         and 9 * least({late}.size - {late}.position, {early}.size - {early}.position) >= 4 * ({late}.size + {early}.size)
-        and 9 * bit_count({late}.signature ^ {early}.signature) <= {late}.size + {early}.size""")
+        and 9 * (bit_count({late}.upper ^ {early}.upper)
+                 + bit_count({late}.upper ^ {late}.bits ^ {early}.upper ^ {early}.bits)) <= {late}.size + {early}.size""")
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -124,14 +127,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     first = lines.groupBy("key", "chars").agg(F.min(F.struct(*AT)).alias("first"))
     is_first = F.struct(*AT) == F.col("first")
     placed = _stored(lines.join(first, ["key", "chars"]).select(
-        *AT, "size", "signature", F.when(is_first, F.col("front")).alias("front")), "placed-lines")
+        *AT, "size", "bits", "upper", F.when(is_first, F.col("front")).alias("front")), "placed-lines")
     copies = placed.where("front is null").select(*AT)
     firsts = placed.where("front is not null")
 
     # Dealt by word once; the aggregate and both joins below use the same shuffle, as all see the same filter.
     fronts = _fronts(firsts)
     dealt = fronts.repartition("word")
-    earliest = dealt.groupBy("word").agg(F.min(F.struct(*AT, "size", "signature", "position")).alias("early"))
+    earliest = dealt.groupBy("word").agg(F.min(F.struct(*AT, "size", "bits", "upper", "position")).alias("early"))
     near = F.coalesce(_may_match("f", "early"), F.lit(False))
     late = dealt.alias("f").join(earliest, "word").select("f.*", "early", near.alias("near"))
     with_first = late.where("near").select(*AT, F.struct("early.doc_id", "early.line").alias("early"), F.lit(True).alias("near"))
