@@ -28,7 +28,8 @@ from auditlens.session import scratch_path
 
 MIN_WORDS = 5
 COUNTERS = 1 << 21
-BLOCK = 1 << 10  # counters gathered at a time
+MARKS = 1 << 19  # numbers of 64 bits
+BLOCK = 1 << 10  # places gathered at a time
 AT = ["doc_id", "line"]
 
 
@@ -49,6 +50,15 @@ def _word_set(content: str) -> Column:
     return F.array_distinct(F.transform(_words(content), lambda w: F.hash(w)))
 
 
+def _in_order(values: DataFrame) -> DataFrame:
+    """One row with all of (place, value) as an array; ``values`` has every place from 0 once, their number is fixed."""
+    def gathered(by: str) -> Column:
+        return F.transform(F.array_sort(F.collect_list(F.struct(by, "value"))), lambda x: x["value"])
+
+    blocks = values.groupBy(F.expr(f"place div {BLOCK}").alias("block")).agg(gathered("place").alias("value"))
+    return blocks.groupBy().agg(F.flatten(gathered("block")))
+
+
 def _rarity(docs: DataFrame) -> DataFrame:
     """One row with a number for each word counter: three times the binary logarithm of its count.
 
@@ -56,12 +66,10 @@ def _rarity(docs: DataFrame) -> DataFrame:
     vocabulary size. The order that results only has to be the same everywhere.
     """
     words = docs.select(F.explode(_words("text")).alias("word"))
-    counts = words.groupBy(F.pmod(F.hash("word"), F.lit(COUNTERS)).alias("counter")).count()
-    every = docs.sparkSession.range(COUNTERS).select(F.col("id").cast("int").alias("counter"))
+    counts = words.groupBy(F.pmod(F.hash("word"), F.lit(COUNTERS)).alias("place")).count()
+    every = docs.sparkSession.range(COUNTERS).select(F.col("id").cast("int").alias("place"))
     level = F.coalesce(F.round(3 * F.log2("count")), F.lit(0)).cast("byte")
-    blocks = every.join(_stored(counts, "word-counts"), "counter", "left").groupBy(F.expr(f"counter div {BLOCK}").alias("block")).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("counter", level.alias("level")))), lambda x: x["level"]).alias("levels"))
-    return blocks.groupBy().agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("block", "levels"))), lambda x: x["levels"])))
+    return _in_order(every.join(_stored(counts, "word-counts"), "place", "left").select("place", level.alias("value")))
 
 
 def _prefixes(docs: DataFrame) -> DataFrame:
@@ -70,13 +78,13 @@ def _prefixes(docs: DataFrame) -> DataFrame:
     A word becomes one number, rarity above hash. Without nulls among them, Spark
     sorts these numbers as plain longs.
     """
-    ordered = F.expr(f"array_distinct(sort_array(transform(words, w -> (w + 2147483648L)"
-                     f" | shiftleft(cast(coalesce(get(levels, pmod(w, {COUNTERS})), 0) as long), 32))))")
+    ordered = F.expr(f"array_distinct(sort_array(transform(words, w -> (w & 4294967295L)"
+                     f" | shiftleft(cast(get(levels, w & {COUNTERS - 1}) as long), 32))))")
     # Bit 6 of a word says which half of the signature it changes; `bits` is both halves, one xor the other.
     bits = F.expr("aggregate(ordered, 0L, (s, w) -> s ^ shiftleft(1L, cast(w & 63 as int)))")
     upper = F.expr("aggregate(ordered, 0L, (s, w) -> s ^ shiftleft((w >> 6) & 1L, cast(w & 63 as int)))")
     front = F.expr("transform(slice(ordered, 1, size(ordered) - cast((4 * size(ordered) + 4) div 5 as int) + 1),"
-                   " w -> cast((w & 4294967295L) - 2147483648L as int))")
+                   " w -> w & 4294967295L)")
     return (_lines(docs).withColumn("levels", _rarity(docs).scalar())
             .select(*AT, F.xxhash64("content").alias("key"), F.length("content").alias("chars"), "levels",
                     F.transform(_words("content"), lambda w: F.hash(w)).alias("words"))
@@ -107,14 +115,29 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _marks(keys: DataFrame) -> DataFrame:
+    """One row with a bitmap of fixed size that marks the hashes ``key`` of ``keys``."""
+    known = keys.select(F.expr(f"cast(key & {MARKS - 1} as int)").alias("place"), F.expr("shiftleft(1L, cast(shiftright(key, 32) & 63 as int))").alias("bit"))
+    known = _stored(known.groupBy("place").agg(F.bit_or("bit").alias("bits")), "marks")
+    every = keys.sparkSession.range(MARKS).select(F.col("id").cast("int").alias("place"))
+    return _in_order(every.join(known, "place", "left").select("place", F.coalesce("bits", F.lit(0).cast("long")).alias("value")))
+
+
+def _marked(marks: DataFrame, key: Column) -> Column:
+    """Whether ``key`` may be among the marked hashes; true for all that are."""
+    place = F.get(marks.scalar(), key.bitwiseAND(MARKS - 1).cast("int"))
+    return F.getbit(place, F.shiftright(key, 32).bitwiseAND(63).cast("int")) == 1
+
+
 def _matches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The later lines of those pairs (doc_id, line, early_doc, early_line) whose word sets match."""
+    """The later lines of those pairs (doc_id, line, early_doc, early_line) whose word sets match.
+
+    Marks find nearly all other lines where they are read, so that whole texts are not shuffled.
+    """
     involved = pairs.select(*AT).union(pairs.select("early_doc", "early_line"))
-    per_doc = _stored(involved.groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "lines-to-compare")
-    words = (docs.select(F.col("doc_id").cast("long"), "text").join(per_doc, "doc_id")
-             .select("doc_id", F.explode("lines").alias("line"), F.split("text", "\n").alias("all"))
-             .select("doc_id", "line", F.expr("get(all, line)").alias("content"))
-             .select("doc_id", "line", _word_set("content").alias("words")).dropDuplicates(AT))
+    marks = _marks(involved.select(F.xxhash64(*AT).alias("key")))
+    words = _stored(_lines(docs).where(_marked(marks, F.xxhash64(*AT))).select(*AT, _word_set("content").alias("words"))
+                    .join(involved.distinct(), AT, "left_semi").dropDuplicates(AT), "lines-to-compare")
     early = words.select(F.col("doc_id").alias("early_doc"), F.col("line").alias("early_line"), F.col("words").alias("early_words"))
     shared = F.size(F.array_intersect("words", "early_words"))
     return (pairs.join(words, AT).join(early, ["early_doc", "early_line"])
@@ -165,9 +188,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     """
     gone = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_gone"))
     gone = _stored(gone, "repeated-lines")
+    # Documents that surely lose nothing are passed on where they are read.
+    loses = F.coalesce(_marked(_marks(gone.select(F.xxhash64("_doc_id").alias("key"))), F.xxhash64(docs["doc_id"].cast("long"))), F.lit(True))
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
-    out = docs.join(gone, docs["doc_id"] == gone["_doc_id"], "left").withColumn(
+    out = docs.where(loses).join(gone, docs["doc_id"] == gone["_doc_id"], "left").withColumn(
         "text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    return out.select(docs.columns).union(docs.where(~loses))
