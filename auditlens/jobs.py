@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.neighbours import checkpointed
-from .plans import eda, etl, exam_ops, history, ml, quality, risk, runs, views
+from .plans import eda, etl, exam_ops, history, ml, quality, risk, runs, staffing, views
 from .plans.warehouse import Warehouse
 from .session import scratch_path
 from .sources.sinks import write_csv
@@ -258,6 +258,23 @@ def allocate_seats(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFra
     return exam_ops.allocate_seats(raw.candidate, raw.room, seed)
 
 
+def build_fact_invigilator(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Who served at which center in which session, and whether they came."""
+    raw = _wh(spark, raw_dir).raw
+    return staffing.build_fact_invigilator(raw.invigilator_duty, raw.room)
+
+
+def invigilator_assignment(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """An available invigilator of the center for every room and session, evenly shared."""
+    raw = _wh(spark, raw_dir).raw
+    return staffing.assign_invigilators(raw.room, raw.invigilator, raw.exam_session, seed)
+
+
+def invigilator_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Where too few invigilators were on duty for the candidates seated."""
+    return staffing.invigilator_coverage(_wh(spark, raw_dir))
+
+
 def inject_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Plant a labelled cheating signature at 5 percent of centers to test detectors."""
     return exam_ops.inject_anomalies(_wh(spark, raw_dir))
@@ -447,6 +464,11 @@ def complaint_forecast(spark: SparkSession, raw_dir: str, out_dir: str | None =
     return runs.complaint_forecast(_wh(spark, raw_dir), out_dir or scratch_path(spark, "forecast"))
 
 
+def complaint_forecast_accuracy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Error of the complaint forecast on the last 14 observed days, which the fit never sees."""
+    return runs.forecast_accuracy(eda.daily_complaint_counts(_wh(spark, raw_dir)))
+
+
 def integrity_run_end_to_end(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,
                              out_dir: str | None = None, at: dt.datetime = DEFAULT_PUBLISH_TIME,
                              seed: int = 42) -> DataFrame:

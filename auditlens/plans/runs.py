@@ -113,6 +113,23 @@ def complaint_forecast(wh: Warehouse, out_dir: str | None = None, horizon: int =
     return fc
 
 
+def forecast_accuracy(daily: DataFrame, held_out: int = 14) -> DataFrame:
+    """Forecast and error for the last ``held_out`` rows of ``daily`` (ds, y), fitted on all earlier rows.
+
+    No rows if too few are left to fit on.
+    """
+    last = daily.orderBy(F.desc("ds")).limit(held_out)
+    span = last.agg(F.min("ds").alias("first"), F.max("ds").alias("last")).first()
+    before = daily.where(F.col("ds") < F.lit(span["first"]))
+    end = before.agg(F.max("ds")).first()[0]
+    days = (span["last"] - end).days if end else held_out
+    found = trend_weekly_forecast(before, days).drop("is_future").join(last.select("ds", "y"), "ds")
+    error = F.abs(F.col("y") - F.col("yhat"))
+    mean = found.agg(F.avg(error)).scalar()
+    return found.select("ds", F.col("y").cast("bigint").alias("y"), "yhat", "yhat_lower", "yhat_upper",
+                        error.alias("abs_error"), mean.alias("mean_abs_error"))
+
+
 def integrity_run_end_to_end(wh: Warehouse, warehouse_dir: str, out_dir: str, at: dt.datetime,
                              rule_time: dt.datetime, seed: int = 42) -> DataFrame:
     """Validate, load, score rules, screen, learn, blend and publish; returns the audit list."""

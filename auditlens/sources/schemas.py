@@ -31,6 +31,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("cctv_camera_count", _I), ("biometric_device_count", _I),
         ("metal_detector_count", _I), ("perimeter_security_rating", _I),
         ("last_audit_date", _DT), ("is_synthetic_anomalous_center", _B)),
+    "invigilator": _schema(
+        ("invigilator_id", _L), ("exam_center_id", _L), ("full_name", _S), ("experience_years", _I),
+        ("available_dates", T.ArrayType(_DT))),
+    "invigilator_duty": _schema(
+        ("invigilator_assignment_id", _L), ("invigilator_id", _L), ("room_id", _L), ("exam_session_id", _L),
+        ("attendance_status", _S)),
     "room": _schema(
         ("room_id", _L), ("exam_center_id", _L), ("room_number", _S), ("capacity", _I),
         ("cctv_covered", _B)),
@@ -63,7 +69,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("audit_finding_id", _L), ("audit_id", _L), ("finding_type", _S), ("severity", _S)),
 }
 
-RAW_TABLES = tuple(RAW_SCHEMAS)
+# Tables that the star schema is loaded from and that are validated before it; the staff tables are read on their own.
+RAW_TABLES = tuple(t for t in RAW_SCHEMAS if t not in ("invigilator", "invigilator_duty"))
 
 # Parent-child references between raw tables: (child table, child column,
 # parent table, parent key).
