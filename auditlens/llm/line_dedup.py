@@ -171,7 +171,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     open_lines = _stored(likely.where("more").select(*AT).join(matched, AT, "left_anti"), "open-lines")
     open_fronts = _stored(_fronts(firsts.join(open_lines, AT, "left_semi")), "open-fronts")
-    again = _stored(open_fronts.alias("l").join(fronts.alias("e"), "word").where(_may_match("l", "e"))
+    marked = _marked(_marks(open_fronts.select(F.xxhash64("word").alias("key"))), F.xxhash64("word"))
+    again = _stored(open_fronts.alias("l").join(fronts.where(marked).alias("e"), "word").where(_may_match("l", "e"))
                     .select("l.doc_id", "l.line", F.col("e.doc_id").alias("early_doc"), F.col("e.line").alias("early_line"))
                     .distinct(), "more-line-pairs")
     return copies.union(matched) if again.isEmpty() else copies.union(matched).union(_matches(docs, again))
