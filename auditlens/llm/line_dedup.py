@@ -183,8 +183,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
     Lines of fewer than ``min_words`` different words are never removed. A text
     whose lines all go becomes empty; a null text stays null. Rows that share a
-    doc_id count as one document and lose the same lines. Where present, n_chars
-    is updated. ``docs`` needs doc_id and text; its other columns may have any
+    doc_id count as one document and lose the same lines; rows without one come
+    first and stay whole. Where present, n_chars
+    is updated for texts that lose lines. ``docs`` needs doc_id and text; its other columns may have any
     names.
     """
     gone = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_gone"))
@@ -195,5 +196,6 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     out = docs.where(loses).join(gone, docs["doc_id"] == gone["_doc_id"], "left").withColumn(
         "text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        out = out.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars"))
+                             .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
     return out.select(docs.columns).union(docs.where(~loses))

@@ -41,6 +41,15 @@ def test_repeated_lines_go_and_clean_ones_stay(docs):
     assert all(kept[i]["text"] == texts[i] for i in (*range(20), 23, 24))
 
 
+def test_line_removal_takes_odd_tables(spark):
+    line = "one two three four five six"
+    rows = [(None, line, 1), (1, line, None), (2, "\n" + line + "\nshort", 99), (2, None, 5), (3, "", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    kept = {tuple(r) for r in line_dedup.remove_repeated_lines(table).collect()}
+    assert kept == {(None, line, 1), (1, "", 0), (2, "\nshort", 6), (2, None, None), (3, "", None)}
+    assert line_dedup.remove_repeated_lines(table.where("false")).count() == 0
+
+
 def test_near_duplicates_share_a_class(docs):
     rows = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert len(rows) == 25 and rows[20]["copy_of"] == 0 and rows[21]["class_id"] == 1 and rows[1]["n_links"] == 1
