@@ -41,8 +41,8 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def byte_bpe(vocabulary: str):
     """A fast encoder with the vocabulary of a byte-level BPE ``tokenizer.json`` text.
 
-    Its ids are the merge ranks, so they alone define the encoding; strings of
-    special tokens are ordinary text.
+    Its ids are the merge ranks. As in the tokenizers library, the string of a
+    special token in a text becomes that token.
     """
     import tiktoken
 
@@ -50,13 +50,13 @@ def byte_bpe(vocabulary: str):
     shown = {chr(b): b for b in printable}
     shown |= {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(printable)))}
     content = json.loads(vocabulary)
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
     ranks = {bytes(shown[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(encoder, text: str | None, end_id: int = END_ID) -> np.ndarray:
-    ids = encoder.encode_ordinary(text or "")
+    ids = encoder.encode(text or "", allowed_special="all")
     ids.append(end_id)
     return np.array(ids, "<u4")
 

@@ -1,5 +1,6 @@
 """Corpus operators against plain versions, on small made-up texts with odd rows."""
 
+import os
 import random
 
 import pytest
@@ -29,6 +30,16 @@ def test_packing_is_whole_and_gapless(docs):
     assert max(ends.values()) <= packing.CAPACITY
 
 
+def test_special_tokens_in_texts_are_encoded_as_such():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.byte_bpe(file.read())
+    for text in ("one  <|endoftext|>  two\n", "<|endoftext|><|endoftext|>", "<|endoftext", "plain text"):
+        assert packing.token_ids(encoder, text).tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_pieces_decode_to_the_text(docs):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     assert {r["doc_id"]: r["decoded"] for r in pieces.encode_documents(docs).collect()} == texts
