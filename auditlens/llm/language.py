@@ -24,7 +24,8 @@ from auditlens.session import scratch_path
 BUCKETS = 1 << 16
 WIDTH = 16
 ROWS_PER_LANGUAGE = 600
-LANGUAGES = 200
+SAMPLE_ROWS = 120_000  # in all, where languages are many
+LEAST_ROWS = 20  # of each language even then
 ACCEPTED_ERROR = 0.01
 
 
@@ -45,20 +46,21 @@ def subwords(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
 @dataclass
 class LanguageModel:
     languages: list[str]
-    table: np.ndarray  # a row of language scores for each bucket: embeddings times output layer
+    table: np.ndarray  # for each bucket its language scores or, where languages are many, its shorter embedding
+    layer: np.ndarray  # from means of the table to language scores
     bias: np.ndarray
     temperature: float = 1.0
     least_score: float = 0.0
 
     def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        total, n = np.zeros((len(offsets) - 1, len(self.languages))), np.zeros(len(offsets) - 1)
+        total, n = np.zeros((len(offsets) - 1, len(self.table))), np.zeros(len(offsets) - 1)
         for buckets, at in subwords(data, offsets):
             has = np.flatnonzero(np.diff(at))
             n += np.diff(at)
             if len(has):
-                for k in range(len(self.languages)):
+                for k in range(len(self.table)):
                     total[has, k] += np.add.reduceat(self.table[k][buckets], at[has], dtype=np.float64)
-        z = (total / np.maximum(n, 1)[:, None] + self.bias) / self.temperature
+        z = (total / np.maximum(n, 1)[:, None] @ self.layer + self.bias) / self.temperature
         e = np.exp(z - z.max(1, keepdims=True))
         return e / e.sum(1, keepdims=True)
 
@@ -71,12 +73,14 @@ def _mean_parts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(texts: list[str], langs: list[str], passes: int = 4, rate: float = 2.0, seed: int = 1) -> LanguageModel:
-    """Fit the model on some rows; every tenth is kept back to calibrate it."""
+    """Fit the model on some rows; every tenth is kept back to calibrate it, but never all of a language."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(langs))
-    target = np.array([languages.index(x) for x in langs])
+    target = np.searchsorted(np.array(languages, object), np.array(langs, object))
     order = rng.permutation(len(texts))
-    held, fit = (order[::10], np.delete(order, np.s_[::10])) if len(order) >= 50 else (order, order)
+    tenth = np.arange(len(order)) % 10 == 0
+    tenth[np.unique(target[order], return_index=True)[1]] = False
+    held, fit = (order[tenth], order[~tenth]) if len(order) >= 50 and tenth.any() else (order, order)
     parts = {i: _mean_parts(texts[i]) for i in fit}
     embed = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
     out = rng.normal(0, 0.1, (WIDTH, len(languages))).astype(np.float32)
@@ -93,7 +97,8 @@ def train(texts: list[str], langs: list[str], passes: int = 4, rate: float = 2.0
             embed[own] -= share[:, None] * (out @ p) * 10
             out -= np.outer(hidden, p)
             bias -= 0.1 * p
-    model = LanguageModel(languages, np.ascontiguousarray((embed @ out).T), bias.astype(np.float64))
+    table, layer = (embed @ out, np.eye(len(languages))) if len(languages) <= WIDTH else (embed, out.astype(np.float64))
+    model = LanguageModel(languages, np.ascontiguousarray(table.T), layer, bias.astype(np.float64))
     encoded = [texts[i].encode("utf-8", "replace") for i in held]
     data, offsets = np.frombuffer(b"".join(encoded), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in encoded])])
     loss = {}
@@ -110,14 +115,15 @@ def train(texts: list[str], langs: list[str], passes: int = 4, rate: float = 2.0
 
 
 def learn_languages(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit on about ``rows_per_language`` whole texts of each of the most frequent languages; None without any."""
+    """Fit on about ``rows_per_language`` whole texts of every language, fewer where languages are many; None without any."""
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = known.groupBy("lang").count().collect()
     if not counts:
         return None
-    limits = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, rows_per_language / r["count"]) * (1 << 30))])
+    wanted = min(rows_per_language, max(LEAST_ROWS, SAMPLE_ROWS // len(counts)))
+    limits = docs.sparkSession.createDataFrame([(r["lang"], min(1.0, wanted / r["count"]) * (1 << 30)) for r in counts], "lang string, top double")
     path = scratch_path(docs.sparkSession, "language-sample")
-    known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.element_at(limits, F.col("lang"))).write.parquet(path)
+    known.join(F.broadcast(limits), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("top")).write.parquet(path)
     rows = docs.sparkSession.read.parquet(path).orderBy("doc_id", "text").toArrow()
     return train(rows["text"].to_pylist(), rows["lang"].to_pylist())
 

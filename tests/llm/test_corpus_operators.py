@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from auditlens.llm import line_dedup, near_duplicates, packing, personal_data, pieces, quality_rules, toxicity, vector_search
+from auditlens.llm import language, line_dedup, near_duplicates, packing, personal_data, pieces, quality_rules, toxicity, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, line string"
 
@@ -73,6 +73,12 @@ def test_quality_rules_without_labels_use_the_base_rules(spark, docs):
     assert kept == set(range(22))
 
 
+def test_every_language_is_learned(spark):
+    rows = [(i, f"{i % 230:03d} " * 9, f"l{i % 230:03d}") for i in range(460)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == sorted({r[2] for r in rows})
+
+
 def test_rules_find_regular_personal_data():
     # Made-up contact data.
     text = "ask ann@mail.example.com or +1 (555) 010-0199, host 10.0.0.1, card 4111 1111 1111 1111"
