@@ -1,10 +1,11 @@
 """Remove lines that repeat, wholly or nearly, an earlier line of the corpus.
 
 Two lines match if the Jaccard similarity of their word sets is at least 0.8.
-All matches are found, by an exact set-similarity join:
+Below four words only equal sets do. All matches are found, by an exact
+set-similarity join:
 
-* Exact copies are settled first, so that a line repeated a million times is
-  compared once.
+* Lines of the same word set are settled first, so that a line repeated a
+  million times is compared once.
 * The words of a line are ordered from rare to common. Two matching lines must
   share a word among the first fifth of each (prefix filter), near enough to
   the front to leave room for the overlap (positional filter), and have similar
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from auditlens.session import scratch_path
 
-MIN_WORDS = 5
+LEAST_UNEQUAL = 4  # words of the smallest set that matches another one
 COUNTERS = 1 << 21
 MARKS = 1 << 19  # numbers of 64 bits
 BLOCK = 1 << 10  # places gathered at a time
@@ -37,9 +38,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
 
 
-def _words(text: str) -> Column:
+def _words(text: str | Column) -> Column:
     """Words of a text; the blank left by outer or double white space is none."""
-    spaced = F.col(text)
+    spaced = text
     for white in "\n\t\r\f\v":  # far cheaper than translate() where a character is absent
         spaced = F.replace(spaced, F.lit(white), F.lit(" "))
     return F.array_remove(F.split(spaced, " "), "")
@@ -73,7 +74,7 @@ def _rarity(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame) -> DataFrame:
-    """Of every line: place, identity, number of different words, signature and the rare words at its front.
+    """Of every line: place, identity of its word set, number of different words, signature and the rare words at its front.
 
     A word becomes one number, rarity above hash. Without nulls among them, Spark
     sorts these numbers as plain longs.
@@ -86,17 +87,17 @@ def _prefixes(docs: DataFrame) -> DataFrame:
     front = F.expr("transform(slice(ordered, 1, size(ordered) - cast((4 * size(ordered) + 4) div 5 as int) + 1),"
                    " w -> w & 4294967295L)")
     return (_lines(docs).withColumn("levels", _rarity(docs).scalar())
-            .select(*AT, F.xxhash64("content").alias("key"), F.length("content").alias("chars"), "levels",
-                    F.transform(_words("content"), lambda w: F.hash(w)).alias("words"))
-            .select(*AT, "key", "chars", ordered.alias("ordered"))
-            .select(*AT, "key", "chars", F.size("ordered").alias("size"), bits.alias("bits"), upper.alias("upper"), front.alias("front")))
+            .select(*AT, "levels", F.transform(_words("content"), lambda w: F.hash(w)).alias("words"))
+            .select(*AT, ordered.alias("ordered"))
+            .select(*AT, F.xxhash64("ordered").alias("key"), F.size("ordered").alias("size"), bits.alias("bits"), upper.alias("upper"),
+                    front.alias("front")))
 
 
 def _fronts(lines: DataFrame) -> DataFrame:
-    """One row for every word at the front of a line."""
+    """One row for every word at the front of a line that may match one of another word set."""
     known = " and ".join(f"{name} is not null" for name in (*AT, "size", "bits", "upper"))
-    return (lines.where(known).select(*AT, "size", "bits", "upper", F.posexplode("front").alias("position", "word"))
-            .where("word is not null"))
+    return (lines.where(known).where(F.col("size") >= LEAST_UNEQUAL)
+            .select(*AT, "size", "bits", "upper", F.posexplode("front").alias("position", "word")).where("word is not null"))
 
 
 def _may_match(late: str, early: str) -> Column:
@@ -144,12 +145,12 @@ def _matches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             .where(9 * shared >= 4 * (F.size("words") + F.size("early_words"))).select(*AT).distinct())
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places (doc_id, line from 0) of all lines that match an earlier line; earlier is by doc_id, then line."""
-    lines = _stored(_prefixes(docs), "line-prefixes").where(F.col("size") >= min_words)
-    first = lines.groupBy("key", "chars").agg(F.min(F.struct(*AT)).alias("first"))
+    lines = _stored(_prefixes(docs), "line-prefixes").where("size > 0")
+    first = lines.groupBy("key", "bits").agg(F.min(F.struct(*AT)).alias("first"))
     is_first = F.struct(*AT) == F.col("first")
-    placed = _stored(lines.join(first, ["key", "chars"]).select(
+    placed = _stored(lines.join(first, ["key", "bits"]).select(
         *AT, "size", "bits", "upper", F.when(is_first, F.col("front")).alias("front")), "placed-lines")
     copies = placed.where("front is null").select(*AT)
     firsts = placed.where("front is not null")
@@ -178,23 +179,22 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return copies.union(matched) if again.isEmpty() else copies.union(matched).union(_matches(docs, again))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that match an earlier line of the corpus; all rows and columns stay.
 
-    Lines of fewer than ``min_words`` different words are never removed. A text
-    whose lines all go becomes empty; a null text stays null. Rows that share a
-    doc_id count as one document and lose the same lines; rows without one come
-    first and stay whole. Where present, n_chars
-    is updated for texts that lose lines. ``docs`` needs doc_id and text; its other columns may have any
-    names.
+    Lines without a word are never removed. A text whose lines all go becomes
+    empty; a null text stays null. Rows that share a doc_id count as one document
+    and lose the same lines; rows without one come first and stay whole. Where
+    present, n_chars is updated for texts that lose lines. ``docs`` needs doc_id
+    and text; its other columns may have any names.
     """
-    gone = repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_gone"))
+    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_gone"))
     gone = _stored(gone, "repeated-lines")
     # Documents that surely lose nothing are passed on where they are read.
     loses = F.coalesce(_marked(_marks(gone.select(F.xxhash64("_doc_id").alias("key"))), F.xxhash64(docs["doc_id"].cast("long"))), F.lit(True))
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
-    out = docs.where(loses).join(gone, docs["doc_id"] == gone["_doc_id"], "left").withColumn(
-        "text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+    out = docs.where(loses).join(gone, docs["doc_id"] == gone["_doc_id"], "left")
+    out = out.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars"))
                              .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))

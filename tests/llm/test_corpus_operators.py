@@ -52,6 +52,14 @@ def test_repeated_lines_go_and_clean_ones_stay(docs):
     assert all(kept[i]["text"] == texts[i] for i in (*range(20), 23, 24))
 
 
+def test_repeated_short_lines_go(spark):
+    # Made-up menu lines, a long line of few words, and a sentence without spaces.
+    short = ["Home", "About us now", "ha " * 30 + "ho", "今日はとても良い天気です。"]
+    rows = [(i, "\n".join([f"page{i} a b", *short, "", "other words here"[:5 + 6 * i]])) for i in range(2)]
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {0: rows[0][1], 1: "page1 a b\n\nother words"}
+
+
 def test_line_removal_takes_odd_tables(spark):
     line = "one two three four five six"
     rows = [(None, line, 1), (1, line, None), (2, "\n" + line + "\nshort", 99), (2, None, 5), (3, "", None)]
