@@ -179,14 +179,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return copies.union(matched) if again.isEmpty() else copies.union(matched).union(_matches(docs, again))
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without the lines that match an earlier line of the corpus; all rows and columns stay.
+def remove_repeated_lines(docs: DataFrame, keep_scraps: bool = True) -> DataFrame:
+    """``docs`` without the lines that match an earlier line of the corpus; all columns stay.
 
     Lines without a word are never removed. A text whose lines all go becomes
     empty; a null text stays null. Rows that share a doc_id count as one document
     and lose the same lines; rows without one come first and stay whole. Where
     present, n_chars is updated for texts that lose lines. ``docs`` needs doc_id
     and text; its other columns may have any names.
+
+    All rows stay, unless ``keep_scraps`` is false. Then copies of earlier texts
+    go whole: those that lose at least four fifths of their characters and keep
+    only lines too short to match after a small change.
     """
     gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_gone"))
     gone = _stored(gone, "repeated-lines")
@@ -194,6 +198,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     loses = F.coalesce(_marked(_marks(gone.select(F.xxhash64("_doc_id").alias("key"))), F.xxhash64(docs["doc_id"].cast("long"))), F.lit(True))
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
     out = docs.where(loses).join(gone, docs["doc_id"] == gone["_doc_id"], "left")
+    if not keep_scraps:
+        long = F.exists(left, lambda x: F.size(F.array_distinct(_words(x))) > LEAST_UNEQUAL)
+        scrap = ~long & (5 * F.length(F.array_join(left, "\n")) <= F.length("text"))
+        out = out.where(F.col("_gone").isNull() | ~F.coalesce(scrap, F.lit(False)))
     out = out.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars"))

@@ -19,8 +19,8 @@ def drop_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that repeat an earlier line, and drop documents of which nothing is left."""
-    return line_dedup.remove_repeated_lines(docs).where("text rlike '\\\\S'")
+    """Cut lines that repeat an earlier line, and drop documents of which nothing or only scraps are left."""
+    return line_dedup.remove_repeated_lines(docs, keep_scraps=False).where("text rlike '\\\\S'")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

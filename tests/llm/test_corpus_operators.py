@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from auditlens.llm import language, line_dedup, near_duplicates, packing, personal_data, pieces, quality_rules, toxicity, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, line string"
@@ -69,6 +70,14 @@ def test_line_removal_takes_odd_tables(spark):
     assert line_dedup.remove_repeated_lines(table.where("false")).count() == 0
 
 
+def test_copies_with_a_changed_short_line_leave_no_scraps(spark):
+    # Made-up texts: a copy with another date line, and a text that shares a line but has short ones of its own.
+    lines = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(5)]
+    rows = [(0, "\n".join(["May 1", *lines])), (1, "\n".join(["May 2", *lines])), (2, "\n".join([lines[0], *(f"item {i} costs {i}" for i in range(9))]))]
+    kept = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == {0: rows[0][1], 2: rows[2][1].partition("\n")[2]}
+
+
 def test_near_duplicates_share_a_class(docs):
     rows = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert len(rows) == 25 and rows[20]["copy_of"] == 0 and rows[21]["class_id"] == 1 and rows[1]["n_links"] == 1
