@@ -1,9 +1,9 @@
 """Near-duplicate documents: all pairs whose sets of 5-word windows have a Jaccard similarity of 0.8.
 
-A MinHash LSH forest finds the candidates. Each document has a signature in
-each of several tries. Two documents meet if they share a prefix of it in any
-trie. Prefixes are shortened from their full depth until the chance to meet
-reaches the target recall at the least similarity asked for.
+MinHash banding finds the candidates. Each document has a signature in each of
+several bands. Two documents meet if they share one of them. All signatures have
+the greatest length at which the chance to meet reaches the target recall at the
+least similarity asked for.
 
 Documents that meet, directly or through others, form a family. The exact
 check runs within families: one task compares all members of a small family
