@@ -172,16 +172,16 @@ def anova_cctv_tiers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return eda.anova_cctv_tiers(_wh(spark, raw_dir))
 
 
-def _exported(df: DataFrame, path: str) -> DataFrame:
+def _exported(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """``df``, computed once and also written as CSV with a header."""
     df = checkpointed(df)
-    write_csv(df, path, single_file=True)
+    write_csv(df, path, single_file)
     return df
 
 
 def infrastructure_correlation(spark: SparkSession, raw_dir: str, export_path: str | None = None) -> DataFrame:
     """Pearson matrix of four infrastructure measures and complaint count, also exported as CSV."""
-    return _exported(eda.infrastructure_correlation(_wh(spark, raw_dir)), export_path or scratch_path(spark, "correlation"))
+    return _exported(eda.infrastructure_correlation(_wh(spark, raw_dir)), export_path or scratch_path(spark, "correlation"), single_file=True)
 
 
 def zscore_outliers(spark: SparkSession, raw_dir: str, export_path: str | None = None) -> DataFrame:

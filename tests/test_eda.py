@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,10 @@ def test_density_integrates_to_one(spark, sf001):
     for flag in {r.is_synthetic_anomalous_center for r in rows}:
         total = sum(r.density * (r.hi - r.lo) for r in rows if r.is_synthetic_anomalous_center == flag)
         assert abs(total - 1) < 1e-9
+
+
+def test_outlier_export_writes_every_partition_itself(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "_wh", lambda *_: None)
+    monkeypatch.setattr(jobs.eda, "zscore_outliers", lambda _: spark.range(9).repartition(3))
+    jobs.zscore_outliers(spark, "", f"{scratch}/out")
+    assert len([name for name in os.listdir(f"{scratch}/out") if name.endswith(".csv")]) == 3
