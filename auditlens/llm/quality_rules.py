@@ -4,8 +4,9 @@ Every document gets a few counts. For each rule (a count ratio that is high in
 bad text) and each stratum, labelled documents that no rule has seen serve as
 holdout. A cutoff is admissible if the exact binomial upper bound on the share
 of good documents that it rejects stays within that rule's part of the allowed
-share. The error level is split over all cutoffs, rules and strata tested, so
-that all bounds hold together. Of the admissible cutoffs, the one that best
+share. The error level is split over rules and strata, so that all bounds hold
+together. The cutoffs of one rule need no split: they are tested from the
+loosest down to the first that fails. Of the admissible cutoffs, the one that best
 tells bad from good documents is used; where labels are too few to prove
 anything, the rule stays off.
 
@@ -121,10 +122,11 @@ def rule_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str = "lang",
         total("good", F.col("at")).alias("k"), total("bad", F.col("at")).alias("k_bad"))
     strata = levels.select(F.count_distinct("stratum")).first()[0]
     share = max_false_rejection / len(RULES)
+    # A tighter cutoff rejects all that a looser one does, so those that pass are just the ones before the first that fails.
     gain = F.col("k_bad") / F.greatest("n_bad", F.lit(1)) - F.col("k") / F.col("n")
     safe = (tried.where((F.col("k") < F.col("n") * share) & (F.col("k_bad") > 0) & (gain > 0))
             .where(log_binomial_tail(F.col("k"), F.col("n"), share)
-                   <= F.log(F.lit(error_level / (len(CUTOFFS) * len(RULES) * max(strata, 1))))))
+                   <= F.log(F.lit(error_level / (len(RULES) * max(strata, 1))))))
     best = safe.groupBy("stratum", "rule").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
     return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 

@@ -90,6 +90,14 @@ def test_quality_rules_without_labels_use_the_base_rules(spark, docs):
     assert kept == set(range(22))
 
 
+def test_cutoffs_of_one_rule_share_its_error_level(spark):
+    counted = spark.range(1700).selectExpr(
+        "id as doc_id", "'en' as lang", "100L as n_words", "500L as word_chars", "if(id < 100, 90L, 0L) as n_symbols", "0L as n_exclamations",
+        "0L as n_capitals", "0L as n_dup_lines", "9L as n_lines", "0L as n_repeat_words")
+    cutoffs = quality_rules.rule_cutoffs(counted, counted.selectExpr("doc_id", "int(doc_id >= 100) as quality")).collect()
+    assert [list(r["cutoffs"]) for r in cutoffs] == [["symbols"]]
+
+
 def test_every_language_is_learned(spark):
     rows = [(i, f"{i % 230:03d} " * 9, f"l{i % 230:03d}") for i in range(460)]
     model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
