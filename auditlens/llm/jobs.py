@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.llm import language, line_dedup, near_duplicates, packing, personal_data, pieces
-from auditlens.llm import quality_classifier, quality_rules, toxicity, vector_search
+from auditlens.llm import quality_classifier, quality_rules, toxicity, vector_search, web_archive
 from auditlens.llm.samples import remainder
+from auditlens.session import scratch_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +73,11 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     found = personal_data.find_personal_data(docs, personal_data.learn_spans(docs))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("rule_spans", 256).alias("base_sha256"), "spans")
+
+
+def archive_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every page written to web archives and found again by its URL: size and digest of its content, and what it revisits."""
+    pages, folder = table(spark, data_dir, "pages"), folder or scratch_path(spark, "web-archive")
+    web_archive.write_archive(pages, folder)
+    found = web_archive.look_up(spark, folder, pages, with_payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
