@@ -17,7 +17,7 @@ set-similarity join:
   one comparison each. Lines that don't match it after the exact check are
   compared with all their others in a second pass.
 
-DataFrame functions only. Words are compared by 32-bit hashes.
+DataFrame functions only. Words are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def _words(text: str | Column) -> Column:
 
 def _word_set(content: str) -> Column:
     """Distinct words of a line as hashes."""
-    return F.array_distinct(F.transform(_words(content), lambda w: F.hash(w)))
+    return F.array_distinct(F.transform(_words(content), lambda w: F.xxhash64(w)))
 
 
 def _in_order(values: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def _rarity(docs: DataFrame) -> DataFrame:
     vocabulary size. The order that results only has to be the same everywhere.
     """
     words = docs.select(F.explode(_words("text")).alias("word"))
-    counts = words.groupBy(F.pmod(F.hash("word"), F.lit(COUNTERS)).alias("place")).count()
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(COUNTERS - 1).cast("int").alias("place")).count()
     every = docs.sparkSession.range(COUNTERS).select(F.col("id").cast("int").alias("place"))
     level = F.coalesce(F.round(3 * F.log2("count")), F.lit(0)).cast("byte")
     return _in_order(every.join(_stored(counts, "word-counts"), "place", "left").select("place", level.alias("value")))
@@ -76,19 +76,21 @@ def _rarity(docs: DataFrame) -> DataFrame:
 def _prefixes(docs: DataFrame) -> DataFrame:
     """Of every line: place, identity of its word set, number of different words, signature and the rare words at its front.
 
-    A word becomes one number, rarity above hash. Without nulls among them, Spark
-    sorts these numbers as plain longs.
+    A word becomes one number, rarity above 56 bits of its hash. Without nulls among
+    them, Spark sorts these numbers as plain longs. The signature takes the bits that
+    are left out, so sets with equal key and signature agree in all but one bit of
+    each hash.
     """
-    ordered = F.expr(f"array_distinct(sort_array(transform(words, w -> (w & 4294967295L)"
-                     f" | shiftleft(cast(get(levels, w & {COUNTERS - 1}) as long), 32))))")
-    # Bit 6 of a word says which half of the signature it changes; `bits` is both halves, one xor the other.
-    bits = F.expr("aggregate(ordered, 0L, (s, w) -> s ^ shiftleft(1L, cast(w & 63 as int)))")
-    upper = F.expr("aggregate(ordered, 0L, (s, w) -> s ^ shiftleft((w >> 6) & 1L, cast(w & 63 as int)))")
+    ordered = F.expr(f"sort_array(transform(words, w -> (w & {(1 << 56) - 1}L)"
+                     f" | shiftleft(cast(get(levels, cast(w & {COUNTERS - 1} as int)) as long), 56)))")
+    # Bit 57 of a word says which half of the signature it changes; `bits` is both halves, one xor the other.
+    bits = F.expr("aggregate(words, 0L, (s, w) -> s ^ shiftleft(1L, cast(shiftrightunsigned(w, 58) as int)))")
+    upper = F.expr("aggregate(words, 0L, (s, w) -> s ^ shiftleft(shiftrightunsigned(w, 57) & 1L, cast(shiftrightunsigned(w, 58) as int)))")
     front = F.expr("transform(slice(ordered, 1, size(ordered) - cast((4 * size(ordered) + 4) div 5 as int) + 1),"
                    " w -> w & 4294967295L)")
     return (_lines(docs).withColumn("levels", _rarity(docs).scalar())
-            .select(*AT, "levels", F.transform(_words("content"), lambda w: F.hash(w)).alias("words"))
-            .select(*AT, ordered.alias("ordered"))
+            .select(*AT, "levels", _word_set("content").alias("words"))
+            .select(*AT, "words", ordered.alias("ordered"))
             .select(*AT, F.xxhash64("ordered").alias("key"), F.size("ordered").alias("size"), bits.alias("bits"), upper.alias("upper"),
                     front.alias("front")))
 
@@ -148,9 +150,9 @@ def _matches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places (doc_id, line from 0) of all lines that match an earlier line; earlier is by doc_id, then line."""
     lines = _stored(_prefixes(docs), "line-prefixes").where("size > 0")
-    first = lines.groupBy("key", "bits").agg(F.min(F.struct(*AT)).alias("first"))
+    first = lines.groupBy("key", "bits", "upper").agg(F.min(F.struct(*AT)).alias("first"))
     is_first = F.struct(*AT) == F.col("first")
-    placed = _stored(lines.join(first, ["key", "bits"]).select(
+    placed = _stored(lines.join(first, ["key", "bits", "upper"]).select(
         *AT, "size", "bits", "upper", F.when(is_first, F.col("front")).alias("front")), "placed-lines")
     copies = placed.where("front is null").select(*AT)
     firsts = placed.where("front is not null")
@@ -192,18 +194,19 @@ def remove_repeated_lines(docs: DataFrame, keep_scraps: bool = True) -> DataFram
     go whole: those that lose at least four fifths of their characters and keep
     only lines too short to match after a small change.
     """
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_gone"))
+    doc_id, lost = (name + "_" * (1 + max(map(len, docs.columns))) for name in ("doc_id", "lost"))  # no column has these names
+    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias(doc_id)).agg(F.collect_set("line").alias(lost))
     gone = _stored(gone, "repeated-lines")
     # Documents that surely lose nothing are passed on where they are read.
-    loses = F.coalesce(_marked(_marks(gone.select(F.xxhash64("_doc_id").alias("key"))), F.xxhash64(docs["doc_id"].cast("long"))), F.lit(True))
-    left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
-    out = docs.where(loses).join(gone, docs["doc_id"] == gone["_doc_id"], "left")
+    loses = F.coalesce(_marked(_marks(gone.select(F.xxhash64(doc_id).alias("key"))), F.xxhash64(docs["doc_id"].cast("long"))), F.lit(True))
+    left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(lost, i))
+    out = docs.where(loses).join(gone, docs["doc_id"] == gone[doc_id], "left")
     if not keep_scraps:
         long = F.exists(left, lambda x: F.size(F.array_distinct(_words(x))) > LEAST_UNEQUAL)
         scrap = ~long & (5 * F.length(F.array_join(left, "\n")) <= F.length("text"))
-        out = out.where(F.col("_gone").isNull() | ~F.coalesce(scrap, F.lit(False)))
-    out = out.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+        out = out.where(F.col(lost).isNull() | ~F.coalesce(scrap, F.lit(False)))
+    out = out.withColumn("text", F.when(F.col(lost).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars"))
+        out = out.withColumn("n_chars", F.when(F.col(lost).isNull(), F.col("n_chars"))
                              .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
     return out.select(docs.columns).union(docs.where(~loses))
