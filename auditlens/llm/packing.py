@@ -18,7 +18,7 @@ import json
 import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,13 +38,14 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=4)
-def byte_bpe(vocabulary: str):
-    """A fast encoder with the vocabulary of a byte-level BPE ``tokenizer.json`` text.
+def byte_bpe(vocabulary: str) -> Callable[[str], list[int]]:
+    """A fast encoder of texts with the vocabulary of a byte-level BPE ``tokenizer.json`` text.
 
     Its ids are the merge ranks. As in the tokenizers library, the string of a
     special token in a text becomes that token.
     """
     import tiktoken
+    import tokenizers
 
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     shown = {chr(b): b for b in printable}
@@ -52,11 +53,19 @@ def byte_bpe(vocabulary: str):
     content = json.loads(vocabulary)
     special = {t["content"]: t["id"] for t in content["added_tokens"]}
     ranks = {bytes(shown[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # its pattern gives up on hundreds of thousands of blanks in a row
+            return tokenizers.Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def token_ids(encoder, text: str | None, end_id: int = END_ID) -> np.ndarray:
-    ids = encoder.encode(text or "", allowed_special="all")
+    ids = encoder(text or "")
     ids.append(end_id)
     return np.array(ids, "<u4")
 

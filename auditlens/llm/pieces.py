@@ -48,6 +48,8 @@ class ChunkTable:
             self.rows, self.chars = {}, 0
         new = [c for c in chunks if c not in self.rows]
         ids = self.library.encode([c[1:] for c in new], out_type=int, num_threads=1)
+        if MARKER in new:  # a single blank at the end of a text, not an empty text
+            ids[new.index(MARKER)] = [self.library.piece_to_id(MARKER)]
         for chunk, own, back in zip(new, ids, self.library.decode(ids, num_threads=1) if new else []):
             self.rows[chunk] = (" ".join(map(str, own)), len(own), " " + back)
             self.chars += len(chunk) + 10

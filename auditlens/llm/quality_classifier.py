@@ -42,10 +42,11 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     lowest = np.concatenate([[0], before])[offsets[:-1]]
     passage = at[text] + before - lowest[text]
     pairs = (data[:-1].astype(np.int64) * 31 + data[1:].astype(np.int64) * 17) % PAIRS
+    inside = text[:-1] == text[1:]
     size = at[-1] * FEATURES
     counts = np.bincount(passage * FEATURES + data, minlength=size).astype(np.float32)
     if len(pairs):
-        counts += np.bincount(passage[:-1] * FEATURES + 256 + pairs, minlength=size)
+        counts += np.bincount((passage[:-1] * FEATURES + 256 + pairs)[inside], minlength=size)
     counts = counts.reshape(-1, FEATURES)
     return np.sqrt(counts / np.maximum(counts[:, :256].sum(1, keepdims=True), 1)), at
 

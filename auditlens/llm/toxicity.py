@@ -25,7 +25,6 @@ from auditlens.llm.samples import bounded_sample
 from auditlens.session import scratch_path
 
 SAMPLE = 20_000
-TERMS = 5_000
 STEMS = range(4, 10)
 MIN_EVIDENCE = 25.0
 
@@ -80,11 +79,11 @@ def term_counts(labelled: DataFrame) -> DataFrame:
 
 
 def unlike_texts(labelled: DataFrame, tries: int = 4) -> DataFrame:
-    """Drop most near copies: rows that share the least hash of their 5-word windows under any of some functions."""
+    """Drop most near copies: of rows that share the least hash of their 5-word windows under any of some functions, the smallest doc_id stays."""
     least = signatures(labelled.select("doc_id", "text"), 5, tries, 1).select("doc_id", "prefixes")
     rows = labelled.join(least.dropDuplicates(["doc_id"]), "doc_id")
     for k in range(tries):
-        rows = rows.withColumn("least", F.col("prefixes")[k]).dropDuplicates(["least"])
+        rows = rows.groupBy(F.col("prefixes")[k]).agg(F.min_by(F.struct(*rows.columns), "doc_id").alias("row")).select("row.*")
     return rows.select(labelled.columns)
 
 
@@ -111,7 +110,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> t
     evidence = (F.col("toxic") * F.log(share / usual)
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - usual))).otherwise(0.0))
     strong = (term_counts(labelled).where((F.col("toxic") > 0) & (share > 0.8)).withColumn("evidence", evidence)
-              .where(F.col("evidence") > MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(TERMS))
+              .where(F.col("evidence") > MIN_EVIDENCE))
     terms: dict[str, float] = {}
     odds = {r["term"]: math.log((r["toxic"] + 0.5) / n_toxic) - math.log((r["clean"] + 0.5) / n_clean) for r in strong.collect()}
     for term, weight in sorted(odds.items(), key=lambda x: (-round(x[1]), len(x[0]), x[0])):
@@ -152,7 +151,7 @@ def excepted_phrases(labelled: DataFrame, terms: dict[str, float]) -> frozenset[
 
     counts = labelled.select("text", "toxic").mapInArrow(found, "phrase string, toxic boolean").groupBy("phrase").agg(
         F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
-    return frozenset(r["phrase"] for r in counts.where("clean >= 3 and clean > toxic").orderBy(F.desc("clean"), "phrase").limit(TERMS).collect())
+    return frozenset(r["phrase"] for r in counts.where("clean >= 3 and clean > toxic").collect())
 
 
 def score_text(finder, exceptions: frozenset[str], text: str | None) -> tuple[float, int]:

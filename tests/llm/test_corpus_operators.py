@@ -3,11 +3,13 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from auditlens.llm import language, line_dedup, near_duplicates, packing, personal_data, pieces, quality_rules, toxicity, vector_search
+from auditlens.llm import (language, line_dedup, near_duplicates, packing, personal_data, pieces, quality_classifier, quality_rules, toxicity,
+                           vector_search)
 
 SCHEMA = "doc_id long, text string, lang string, line string"
 
@@ -37,7 +39,7 @@ def test_special_tokens_in_texts_are_encoded_as_such():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         encoder = packing.byte_bpe(file.read())
-    for text in ("one  <|endoftext|>  two\n", "<|endoftext|><|endoftext|>", "<|endoftext", "plain text"):
+    for text in ("one  <|endoftext|>  two\n", "<|endoftext|><|endoftext|>", "<|endoftext", "plain text", "a" + " " * 1_000_000 + "b"):
         assert packing.token_ids(encoder, text).tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, packing.END_ID]
 
 
@@ -46,6 +48,57 @@ def test_pieces_decode_to_the_text(docs):
     assert {r["doc_id"]: r["decoded"] for r in pieces.encode_documents(docs).collect()} == texts
 
 
+def test_pieces_are_those_of_the_library():
+    import sentencepiece
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        table = pieces.ChunkTable(file.read())
+    library, rng = table.library, random.Random(2)
+    assert isinstance(library, sentencepiece.SentencePieceProcessor)
+    texts = ["a ", " ", "  ", "a  b ", "▁", "a▁", *("".join(rng.choices("ab é\n1▁ ", k=rng.randint(1, 9))) for _ in range(3000))]
+    for text, (ids, n, decoded) in zip(texts, table.encode(texts)):
+        own = library.encode(text)
+        assert ([int(i) for i in ids.split()], n, decoded) == (own, len(own), library.decode(own)), repr(text)
+
+
+def test_quality_score_does_not_depend_on_the_next_text():
+    texts = [b"one two", b"", b"three " * 150, b"four"]
+    for order in (texts, texts[::-1]):
+        x, at = quality_classifier.passages(np.frombuffer(b"".join(order), np.uint8), np.cumsum([0, *map(len, order)]))
+        for text, low, high in zip(order, at, at[1:]):
+            own, _ = quality_classifier.passages(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+            assert (x[low:high] == own).all()
+
+
+def test_lines_of_words_with_equal_short_hashes_stay(spark):
+    # These two words have the same 32-bit hash.
+    rows = [(0, "entry-116648"), (1, "entry-50491"), (2, "entry-50491")]
+    kept = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [rows[0], rows[1], (2, "")]
+
+
+def test_line_removal_equals_a_comparison_of_all_lines(spark):
+    rng = random.Random(8)
+    lines = [rng.choices("abcdefghijklm", k=rng.randint(1, 14)) for _ in range(30)]
+    rows = []
+    for doc_id in range(60):
+        own = [list(rng.choice(lines)) for _ in range(3)]
+        for line in own:
+            line[rng.randrange(len(line))] = rng.choice("xyzabc")
+        rows.append((doc_id, "\n".join(map(" ".join, own)), "clash"))
+    seen, expected = [], {}
+    for doc_id, text, _ in rows:
+        left = []
+        for line in text.split("\n"):
+            words = set(line.split())
+            if not any(len(words & w) >= 0.8 * len(words | w) for w in seen):
+                left.append(line)
+            seen.append(words)
+        expected[doc_id] = "\n".join(left)
+    kept = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, lost_ string"))
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == expected
+
+
 def test_repeated_lines_go_and_clean_ones_stay(docs):
     kept = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
