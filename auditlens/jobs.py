@@ -9,12 +9,14 @@ a new folder of the session's shared checkpoint folder unless given one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.neighbours import checkpointed
-from .plans import eda, etl, exam_ops, history, ml, quality, risk, runs, staffing, views
+from .plans import catalog, dashboard, eda, etl, exam_ops, fairness, history, ml, quality, risk, runs, staffing, views
+from .plans.stored import StoredWarehouse
 from .plans.warehouse import Warehouse
 from .session import scratch_path
 from .sources.sinks import write_csv
@@ -314,6 +316,21 @@ def etl_star_schema(spark: SparkSession, raw_dir: str, warehouse_dir: str | None
                                run_id, strict)
 
 
+def publish_sql_catalog(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, database: str = "default") -> DataFrame:
+    """Load the star schema and offer its tables and two dashboard views by name to every SQL session."""
+    folder = warehouse_dir or scratch_path(spark, "warehouse")
+    etl.etl_star_schema(_wh(spark, raw_dir), folder, "load")
+    return catalog.publish_sql_catalog(spark, folder, database=database)
+
+
+def executive_dashboard(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Headline figures for the nation, states and districts, from the stored star schema; it is loaded first if no folder is given."""
+    folder = warehouse_dir or scratch_path(spark, "warehouse")
+    if warehouse_dir is None:
+        etl.etl_star_schema(_wh(spark, raw_dir), folder, "load")
+    return dashboard.executive_dashboard(StoredWarehouse(spark, folder))
+
+
 # --- score history ---------------------------------------------------------------
 
 DEFAULT_RUN_TIME = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -325,6 +342,14 @@ def monthly_integrity_report(spark: SparkSession, raw_dir: str, warehouse_dir: s
     return history.monthly_integrity_report(_wh(spark, raw_dir), warehouse_dir or scratch_path(spark, "warehouse"), at)
 
 
+DEFAULT_MONTHS = ((2026, 4), (2026, 5), (2026, 6))
+
+
+def risk_trend(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, months: Sequence[tuple[int, int]] = DEFAULT_MONTHS) -> DataFrame:
+    """The risk history as each month's end knew it, and how every center's score and rank moved."""
+    return history.risk_trend(_wh(spark, raw_dir), warehouse_dir or scratch_path(spark, "warehouse"), months)
+
+
 def latest_rule_scores(spark: SparkSession, warehouse_dir: str) -> DataFrame | None:
     """Newest rule-based score per center from a warehouse's history, if it has one."""
     hist = history.read_history(spark, warehouse_dir)
@@ -459,14 +484,24 @@ def fairness_audit_run(spark: SparkSession, raw_dir: str, out_dir: str | None =
     return runs.fairness_audit_run(_wh(spark, raw_dir), out_dir or scratch_path(spark, "fairness"), seed)
 
 
+def fairness_controlled_correlation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Correlation of the risk score with states and building types beyond what operational features explain."""
+    return fairness.fairness_controlled_correlation(_wh(spark, raw_dir))
+
+
 def complaint_forecast(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily complaints fitted and forecast 30 days ahead with an 80 percent interval."""
     return runs.complaint_forecast(_wh(spark, raw_dir), out_dir or scratch_path(spark, "forecast"))
 
 
-def complaint_forecast_accuracy(spark: SparkSession, raw_dir: str) -> DataFrame:
+def complaint_forecast_accuracy(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Error of the complaint forecast on the last 14 observed days, which the fit never sees."""
-    return runs.forecast_accuracy(eda.daily_complaint_counts(_wh(spark, raw_dir)))
+    return runs.forecast_accuracy(eda.daily_complaint_counts(_wh(spark, raw_dir)), out_dir=out_dir or scratch_path(spark, "forecast"))
+
+
+def complaint_forecast_by_state(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily complaints of every state, fitted and forecast 30 days ahead."""
+    return runs.complaint_forecast_by_state(_wh(spark, raw_dir), out_dir or scratch_path(spark, "forecast"))
 
 
 def integrity_run_end_to_end(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None,

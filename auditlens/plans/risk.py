@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import round_half_up, safe_ratio
+from ..operators.neighbours import checkpointed
 from ..operators.ranking import competition_rank, percent_rank
 from ..operators.relational import count_children, top_k
 from .warehouse import Warehouse
@@ -204,6 +205,7 @@ def center_ranking(wh: Warehouse, n: int = 20) -> DataFrame:
     """Top centers by mean total score of present candidates, national and state ranks."""
     means = (wh.present.where(F.col("total_score").isNotNull() & F.col("center_id").isNotNull())
              .groupBy("center_id").agg(F.avg("total_score").alias("_mean")))
+    means = checkpointed(means)  # ranks are joined on the mean, which must not be worked out twice
     names = wh.dim_center.select("center_id", "center_name", "state_name")
     df = means.join(names, "center_id", "left")
     national = competition_rank(df, "_mean", "national_rank")

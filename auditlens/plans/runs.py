@@ -15,9 +15,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.forecast import trend_weekly_forecast
+from ..operators.forecast import MIN_HISTORY, trend_weekly_forecast
 from ..sources.sinks import write_csv
-from . import eda, etl, fairness, history, ml, publish, quality
+from . import eda, etl, fairness, history, ml, publish
+from .stored import StoredWarehouse
 from .warehouse import Warehouse
 
 PUBLISH_COLUMNS = ("center_id", "sql_score", "ml_score", "final_score", "risk_band", "confidence",
@@ -113,16 +114,39 @@ def complaint_forecast(wh: Warehouse, out_dir: str | None = None, horizon: int =
     return fc
 
 
-def forecast_accuracy(daily: DataFrame, held_out: int = 14) -> DataFrame:
+def complaint_forecast_by_state(wh: Warehouse, out_dir: str, horizon: int = 30) -> DataFrame:
+    """The complaint forecast of every state by itself, all in one job.
+
+    Writes the forecast as CSV and the states whose history is too short, with their days, to ``skipped``.
+    """
+    spark, states = wh.spark, wh.dim_center.where("state_name is not null").select("center_id", "state_name")
+    daily = os.path.join(out_dir, "daily")
+    (wh.complaints.where("complaint_date is not null").join(states, "center_id").groupBy("state_name", F.col("complaint_date").alias("ds"))
+     .agg(F.count_distinct("complaint_id").alias("y")).write.mode("overwrite").parquet(daily))
+    history = spark.read.parquet(daily)
+    found = trend_weekly_forecast(history, horizon, ["state_name"]).join(history, ["state_name", "ds"], "left")
+    table = os.path.join(out_dir, "forecast_table")
+    found.select("state_name", "ds", "is_future", "y", "yhat", "yhat_lower", "yhat_upper").write.mode("overwrite").parquet(table)
+    write_csv(spark.read.parquet(table), os.path.join(out_dir, "forecast"))
+    (history.groupBy("state_name").agg(F.count("*").alias("history_days")).where(F.col("history_days") < MIN_HISTORY)
+     .write.mode("overwrite").parquet(os.path.join(out_dir, "skipped")))
+    return spark.read.parquet(table)
+
+
+def forecast_accuracy(daily: DataFrame, held_out: int = 14, out_dir: str | None = None) -> DataFrame:
     """Forecast and error for the last ``held_out`` rows of ``daily`` (ds, y), fitted on all earlier rows.
 
-    No rows if too few are left to fit on.
+    No rows if too few are left to fit on; with ``out_dir`` a table there records whether that was so.
     """
     last = daily.orderBy(F.desc("ds")).limit(held_out)
     span = last.agg(F.min("ds").alias("first"), F.max("ds").alias("last")).first()
     before = daily.where(F.col("ds") < F.lit(span["first"]))
     end = before.agg(F.max("ds")).first()[0]
     days = (span["last"] - end).days if end else held_out
+    if out_dir:
+        enough = before.count() >= MIN_HISTORY
+        status = "checked" if enough else f"skipped: fewer than {MIN_HISTORY} days before the held-out ones"
+        daily.sparkSession.createDataFrame([(status,)], "status string").coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "accuracy_status"))
     found = trend_weekly_forecast(before, days).drop("is_future").join(last.select("ds", "y"), "ds")
     error = F.abs(F.col("y") - F.col("yhat"))
     mean = found.agg(F.avg(error)).scalar()
@@ -132,10 +156,13 @@ def forecast_accuracy(daily: DataFrame, held_out: int = 14) -> DataFrame:
 
 def integrity_run_end_to_end(wh: Warehouse, warehouse_dir: str, out_dir: str, at: dt.datetime,
                              rule_time: dt.datetime, seed: int = 42) -> DataFrame:
-    """Validate, load, score rules, screen, learn, blend and publish; returns the audit list."""
+    """Validate, load, score rules, screen, learn, blend and publish; returns the audit list.
+
+    The load stores the validation report with the star schema. All later steps read the stored star.
+    """
     spark = wh.spark
-    quality.validation_report(wh.raw).write.mode("overwrite").parquet(os.path.join(out_dir, "validation"))
     etl.etl_star_schema(wh, warehouse_dir, "load", False)
+    wh = StoredWarehouse(spark, warehouse_dir, "load")
     history.monthly_integrity_report(wh, warehouse_dir, rule_time)
     eda.eda_statistics_run(wh, os.path.join(out_dir, "eda"))
     feats = ml.center_features(wh).persist(StorageLevel.MEMORY_AND_DISK)

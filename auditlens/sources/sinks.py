@@ -77,3 +77,10 @@ def read_committed(spark: SparkSession, root: str, table: str, run_id: str | Non
     parts = [spark.read.parquet(os.path.join(root, table, f"run_id={run}", f"attempt={attempt}")).withColumn("run_id", F.lit(run))
              for run, attempt in sorted(runs.items()) if run_id in (None, run)]
     return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def read_run(spark: SparkSession, root: str, run_id: str) -> dict[str, DataFrame]:
+    """All tables of one run as of a single look at the markers, so that no commit falls between two of them."""
+    markers = spark.read.parquet(_committed_path(root)).where(F.col("run_id") == run_id)
+    newest = markers.groupBy("table_name").agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt")).collect()
+    return {r["table_name"]: spark.read.parquet(os.path.join(root, r["table_name"], f"run_id={run_id}", f"attempt={r['attempt']}")) for r in newest}

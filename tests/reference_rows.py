@@ -5,12 +5,12 @@ import os
 
 import duckdb
 
-from auditlens.sources.schemas import RAW_TABLES
+from auditlens.sources.schemas import RAW_SCHEMAS
 
 
 def duck(raw_dir: str):
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in RAW_SCHEMAS:
         path = os.path.join(raw_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
