@@ -396,6 +396,13 @@ def detector_flag_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
         "dbscan": (ml.dbscan_clusters(scaled), "dbscan_anomaly")})
 
 
+def detector_flag_metrics_all(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
+    """Precision, recall and F1 of all three detectors and their vote, all from one run of the detectors."""
+    votes = checkpointed(ensemble_vote(spark, raw_dir, seed))
+    flags = {"isolation_forest": "isolation_forest_anomaly", "lof": "lof_anomaly", "dbscan": "dbscan_anomaly", "ensemble": "ensemble_flag"}
+    return ml.detector_flag_metrics(_features(spark, raw_dir), {method: (votes, flag) for method, flag in flags.items()})
+
+
 def ensemble_vote(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
     """Votes of forest, LOF and DBSCAN per center; flagged when two or more agree."""
     feats = _features(spark, raw_dir)

@@ -1,42 +1,32 @@
 """Exact nearest neighbours, local outlier factor and density clustering.
 
-No step compares all pairs of points. Points are placed in a grid over
-their projections on the leading principal axes, with cut points at
-quantiles of each projection so a cell holds about ``target`` points. Two
-points at distance d differ by at most d along any unit axis, so every
-point within distance r of p lies in a cell whose box meets the slab
-[u - r, u + r] on each axis: a search of radius r is a join on the cell
-keys of those cells, followed by the exact distance test.
-
-k nearest neighbours take two passes: the k-th distance among the points
-of p's own cell (widened ring by ring only for points whose ring holds
-fewer than k others) bounds the true k-th distance from above, and a
-radius search with that bound finds every true neighbour. Both passes use
-the same distance expression, so ties are resolved identically.
-
-Only the projection axes and cut points (a few numbers per axis) reach the
-driver; everything else is joins, windows bounded by one point's
-candidates, and aggregates.
+Points lie in balanced blocks with bounding boxes (see ``blocks``), and only
+blocks within reach of each other are compared.
+
+The k nearest neighbours take two passes. Within its own block, every point has a
+k-th distance that bounds the true one from above. The second pass compares each
+block with those that lie within the largest of its bounds.
+
+Density clustering counts neighbours per point, joins core points of one block by
+its own distances, and then needs one link for two such groups of different
+blocks, however many of their points are close. No table of pairs is ever written.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from .aggregates import exact_quantiles
+from .blocks import BLOCK_POINTS, compare, near_blocks, with_blocks
 from .ranking import value_ranks
 
-# Rounding slack added to search radii so the projection bound stays safe.
-_REL_SLACK = 1e-9
-_ABS_SLACK = 1e-12
-
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, its lineage cut."""
@@ -44,153 +34,36 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _distance(cols: Sequence[str]) -> Column:
-    return F.sqrt(sum((F.col(f"p_{c}") - F.col(f"o_{c}")) ** 2 for c in cols))
-
-
-class BlockGrid:
-    """Quantile grid over the leading principal axes of a point set."""
-
-    def __init__(self, cols: Sequence[str], axes: np.ndarray, cuts: list[list[float]]):
-        self.cols = list(cols)
-        self.axes = axes
-        self.cuts = cuts
-
-    @property
-    def dims(self) -> int:
-        return len(self.cuts)
-
-    @classmethod
-    def fit(cls, df: DataFrame, cols: Sequence[str], target: int = 64, dims: int = 3) -> "BlockGrid":
-        cols = list(cols)
-        d = len(cols)
-        sums = [F.sum(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)]
-        prods = [F.sum(F.col(a).cast("double") * F.col(b).cast("double")).alias(f"p{i}_{j}")
-                 for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
-        row = df.agg(F.count(F.lit(1)).alias("n"), *sums, *prods).first()
-        n = int(row["n"])
-        m = max(1, min(dims, d))
-        if n < 2:
-            axes = np.eye(d)[:m]
-        else:
-            mean = np.array([row[f"s{i}"] for i in range(d)], dtype=float) / n
-            cov = np.zeros((d, d))
-            for i in range(d):
-                for j in range(i, d):
-                    cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / n - mean[i] * mean[j]
-            vals, vecs = np.linalg.eigh(cov)
-            axes = vecs[:, np.argsort(vals)[::-1][:m]].T
-        q = max(1, int(math.floor((max(n, 1) / float(target)) ** (1.0 / m))))
-        grid = cls(cols, axes, [[] for _ in range(m)])
-        if q > 1:
-            probs = F.array(*[F.lit(i / q) for i in range(1, q)])
-            proj = df.select(*[u.alias(f"_u{a}") for a, u in enumerate(grid.projections())])
-            got = proj.agg(*[F.percentile_approx(f"_u{a}", probs, 10000).alias(f"q{a}")
-                             for a in range(m)]).first()
-            grid.cuts = [sorted(set(float(v) for v in (got[f"q{a}"] or []))) for a in range(m)]
-        return grid
-
-    def projections(self) -> list[Column]:
-        return [sum(F.lit(float(w)) * F.col(c).cast("double") for w, c in zip(axis, self.cols))
-                for axis in self.axes]
-
-    def cell_of(self, a: int, u: Column) -> Column:
-        if not self.cuts[a]:
-            return F.lit(0)
-        cuts = F.array(*[F.lit(c) for c in self.cuts[a]])
-        return F.size(F.filter(cuts, lambda c: c <= u))
-
-    def with_cells(self, df: DataFrame) -> DataFrame:
-        out = df.select("*", *[u.alias(f"_u{a}") for a, u in enumerate(self.projections())])
-        return out.select("*", *[self.cell_of(a, F.col(f"_u{a}")).alias(f"_c{a}") for a in range(self.dims)])
-
-    def probe_radius(self, df: DataFrame, radius: Column) -> DataFrame:
-        """Replicate each row once per cell whose box meets its radius slab."""
-        r = radius * F.lit(1.0 + _REL_SLACK) + F.lit(_ABS_SLACK)
-        for a in range(self.dims):
-            u = F.col(f"_u{a}")
-            df = df.withColumn(f"_c{a}", F.explode(F.sequence(self.cell_of(a, u - r), self.cell_of(a, u + r))))
-        return df
-
-    def probe_ring(self, df: DataFrame, ring: int) -> DataFrame:
-        """Replicate each row once per cell within ``ring`` steps of its own."""
-        for a in range(self.dims):
-            top = len(self.cuts[a])
-            c = F.col(f"_c{a}")
-            df = df.withColumn(f"_c{a}", F.explode(F.sequence(
-                F.greatest(c - ring, F.lit(0)), F.least(c + ring, F.lit(top)))))
-        return df
-
-    def max_ring(self) -> int:
-        return max(len(c) for c in self.cuts)
-
-
-def _points(df: DataFrame, id_col: str, cols: Sequence[str], grid: BlockGrid) -> DataFrame:
-    pts = df.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(c) for c in cols])
-    return grid.with_cells(pts).checkpoint()
-
-
-def _sides(pts: DataFrame, cols: Sequence[str], dims: int) -> tuple[DataFrame, DataFrame]:
-    cells = [f"_c{a}" for a in range(dims)]
-    us = [f"_u{a}" for a in range(dims)]
-    probe = pts.select(F.col("id").alias("p_id"), *[F.col(c).alias(f"p_{c}") for c in cols], *us, *cells)
-    build = pts.select(F.col("id").alias("o_id"), *[F.col(c).alias(f"o_{c}") for c in cols], *cells)
-    return probe, build
-
-
-def _candidates(probe: DataFrame, build: DataFrame, cols: Sequence[str], dims: int,
-                keep: Sequence[str] = ()) -> DataFrame:
-    cells = [f"_c{a}" for a in range(dims)]
-    joined = probe.join(build, cells)
-    return joined.select("p_id", "o_id", _distance(cols).alias("d"), *keep)
-
-
-def k_nearest(df: DataFrame, id_col: str, cols: Sequence[str], k: int,
-              target: int = 64, dims: int = 3) -> DataFrame:
+def k_nearest(df: DataFrame, id_col: str, cols: Sequence[str], k: int, block_points: int = BLOCK_POINTS) -> DataFrame:
     """Exactly k other points per point, nearest first, equal distances by lower id.
 
     Columns: id, nbr_id, d, rank (1..k). ``k`` must be below the number of
     points; every point then has k neighbours.
     """
-    grid = BlockGrid.fit(df, cols, target, dims)
-    pts = _points(df, id_col, cols, grid)
-    probe, build = _sides(pts, cols, grid.dims)
-    by_point = Window.partitionBy("p_id").orderBy("d", "o_id")
-
-    bounds = []
-    pending = probe
-    for ring in range(grid.max_ring() + 1):
-        cand = _candidates(grid.probe_ring(pending, ring), build, cols, grid.dims)
-        kth = (cand.where(F.col("p_id") != F.col("o_id"))
-               .withColumn("_rn", F.row_number().over(by_point))
-               .where(F.col("_rn") == k).select("p_id", F.col("d").alias("_r")))
-        kth = kth.persist(StorageLevel.MEMORY_AND_DISK)
-        bounds.append(kth)
-        pending = pending.join(kth, "p_id", "left_anti")
-        if pending.isEmpty():
-            break
-    radius = bounds[0]
-    for b in bounds[1:]:
-        radius = radius.unionByName(b)
-
-    near = grid.probe_radius(probe.join(radius, "p_id"), F.col("_r"))
-    cand = _candidates(near, build, cols, grid.dims, keep=["_r"])
-    ranked = (cand.where((F.col("p_id") != F.col("o_id")) & (F.col("d") <= F.col("_r")))
-              .withColumn("rank", F.row_number().over(by_point))
-              .where(F.col("rank") <= k))
-    return ranked.select(F.col("p_id").alias("id"), F.col("o_id").alias("nbr_id"), "d", "rank")
-
-
-def within_radius(df: DataFrame, id_col: str, cols: Sequence[str], eps: float,
-                  target: int = 64, dims: int = 3) -> DataFrame:
-    """Every ordered pair (id, nbr_id, d) with d <= eps, each point paired with itself too."""
-    grid = BlockGrid.fit(df, cols, target, dims)
-    pts = _points(df, id_col, cols, grid)
-    probe, build = _sides(pts, cols, grid.dims)
-    near = grid.probe_radius(probe, F.lit(float(eps)))
-    cand = _candidates(near, build, cols, grid.dims)
-    return (cand.where(F.col("d") <= F.lit(float(eps)))
-            .select(F.col("p_id").alias("id"), F.col("o_id").alias("nbr_id"), "d"))
+    points = df.select(F.col(id_col).cast("long").alias("id"), *[F.col(c).cast("double").alias(c) for c in cols])
+    points = checkpointed(with_blocks(points, cols, max(block_points, 2 * (k + 1))))
+
+    def bound(one: pd.DataFrame, _: pd.DataFrame, d: np.ndarray) -> pd.DataFrame:
+        # The own point is at distance 0 and comes first, so the k-th other one is at place k.
+        kth = np.partition(d, k, axis=1)[:, k] if len(one) > k else np.full(len(one), np.inf)
+        return pd.DataFrame({"id": one["id"], "bound": kth})
+
+    own = points.select("block").distinct().withColumn("other", F.col("block"))
+    points = checkpointed(points.join(compare(points, own, cols, bound, "id long, bound double"), "id"))
+
+    def nearest(one: pd.DataFrame, two: pd.DataFrame, d: np.ndarray) -> pd.DataFrame:
+        ids, others = one["id"].to_numpy(), two["id"].to_numpy()
+        d = np.where(ids[:, None] == others, np.inf, d)
+        far = one["bound"].to_numpy()
+        if len(two) > k:
+            far = np.minimum(far, np.partition(d, k - 1, axis=1)[:, k - 1])
+        i, j = np.nonzero((d <= far[:, None]) & (ids[:, None] != others))
+        return pd.DataFrame({"id": ids[i], "nbr_id": others[j], "d": d[i, j]})
+
+    pairs = near_blocks(points, cols, points.groupBy("block").agg(F.max("bound").alias("reach")))
+    found = compare(points, pairs, cols, nearest, "id long, nbr_id long, d double")
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("d", "nbr_id")))
+    return ranked.where(F.col("rank") <= k)
 
 
 def _vector_key(cols: Sequence[str]) -> Column:
@@ -275,7 +148,22 @@ def min_label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return labels
 
 
-def dbscan(df: DataFrame, id_col: str, cols: Sequence[str], eps: float = 1.8, min_samples: int = 4) -> DataFrame:
+def _components(near: np.ndarray) -> np.ndarray:
+    """For each point of a matrix of direct links, the first point that it is linked to, directly or through others."""
+    label = np.full(len(near), -1)
+    for i in range(len(near)):
+        if label[i] >= 0:
+            continue
+        reached = added = np.arange(len(near)) == i
+        while added.any():
+            added = near[added].any(0) & ~reached
+            reached = reached | added
+        label[reached] = i
+    return label
+
+
+def dbscan(df: DataFrame, id_col: str, cols: Sequence[str], eps: float = 1.8, min_samples: int = 4,
+           block_points: int = BLOCK_POINTS) -> DataFrame:
     """Density clusters; columns id_col, is_core, dbscan_cluster, dbscan_anomaly.
 
     Core: at least ``min_samples`` points within eps, itself included. Core
@@ -289,22 +177,48 @@ def dbscan(df: DataFrame, id_col: str, cols: Sequence[str], eps: float = 1.8, mi
     # named by its lowest id (which is what the lowest-id rules look at).
     vectors = checkpointed(df.groupBy("_vk", *cols).agg(
         F.min(id_col).alias("vid"), F.count(F.lit(1)).alias("_w")))
-    pairs = within_radius(vectors, "vid", cols, eps).checkpoint()
-    weights = vectors.select(F.col("vid").alias("nbr_id"), "_w")
-    counts = pairs.join(weights, "nbr_id").groupBy("id").agg(F.sum("_w").alias("_n"))
-    core = counts.where(F.col("_n") >= min_samples).select("id")
-    core_o = core.select(F.col("id").alias("nbr_id"))
-    core_edges = (pairs.where(F.col("id") < F.col("nbr_id")).join(core, "id").join(core_o, "nbr_id")
-                  .select(F.col("id").alias("src"), F.col("nbr_id").alias("dst")))
-    labels = min_label_components(core, core_edges)
-    border = (pairs.join(core, "id", "left_anti").join(core_o, "nbr_id")
-              .groupBy("id").agg(F.min("nbr_id").alias("_via"))
+    points = vectors.select(F.col("vid").cast("long").alias("id"), *[F.col(c).cast("double").alias(c) for c in cols], F.col("_w").alias("weight"))
+    points = checkpointed(with_blocks(points, cols, block_points))
+    pairs = checkpointed(near_blocks(points, cols, eps))
+
+    def count(one: pd.DataFrame, two: pd.DataFrame, d: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"id": one["id"], "n": (d <= eps) @ two["weight"].to_numpy()})
+
+    counts = compare(points, pairs, cols, count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    points = points.join(counts.select("id", (F.col("n") >= min_samples).alias("core")), "id")
+
+    def group(one: pd.DataFrame, _: pd.DataFrame, d: np.ndarray) -> pd.DataFrame:
+        core = one[one["core"]].sort_values("id")
+        near = d[np.ix_(core.index, core.index)] <= eps
+        ids = core["id"].to_numpy()
+        return pd.DataFrame({"id": ids, "own_group": ids[_components(near)] if len(ids) else ids})
+
+    points = checkpointed(points)
+    groups = compare(points, points.select("block").distinct().withColumn("other", F.col("block")), cols, group, "id long, own_group long")
+    points = checkpointed(points.join(groups, "id", "left").withColumn("own_group", F.coalesce("own_group", F.lit(-1))))
+
+    def link(one: pd.DataFrame, two: pd.DataFrame, d: np.ndarray) -> pd.DataFrame:
+        """Linked groups of core points, and for each border point its lowest core neighbour."""
+        near = (d <= eps) & two["core"].to_numpy()
+        core = one["core"].to_numpy()
+        i, j = np.nonzero(near & core[:, None])
+        linked = pd.DataFrame({"border": False, "id": one["own_group"].to_numpy()[i], "via": two["own_group"].to_numpy()[j]}).drop_duplicates()
+        border = np.flatnonzero(~core & near.any(1))
+        lowest = np.where(near[border], two["id"].to_numpy(), np.iinfo(np.int64).max).min(1) if len(border) else border
+        return pd.concat([linked[linked["id"] < linked["via"]], pd.DataFrame({"border": True, "id": one["id"].to_numpy()[border], "via": lowest})])
+
+    links = checkpointed(compare(points, pairs, cols, link, "border boolean, id long, via long"))
+    core = points.where("core").select("id", "own_group")
+    merged = min_label_components(core.select(F.col("own_group").alias("id")).distinct(),
+                                  links.where("not border").select(F.col("id").alias("src"), F.col("via").alias("dst")))
+    labels = checkpointed(core.join(merged.withColumnRenamed("id", "own_group"), "own_group").select("id", "label"))
+    border = (links.where("border").groupBy("id").agg(F.min("via").alias("_via"))
               .join(labels.select(F.col("id").alias("_via"), "label"), "_via").select("id", "label"))
     assigned = labels.unionByName(border)
     numbers = value_ranks(labels.select("label").distinct(), ["label"], buckets=None)
     numbered = assigned.join(numbers.select("label", F.col("n_before").cast("int").alias("_cluster")), "label")
     per_vector = (vectors.select("_vk", *cols, F.col("vid").alias("id"))
-                  .join(core.withColumn("_core", F.lit(True)), "id", "left")
+                  .join(core.select("id", F.lit(True).alias("_core")), "id", "left")
                   .join(numbered.select("id", "_cluster"), "id", "left")
                   .drop("id"))
     on = [df["_vk"] == per_vector["_vk"]] + [df[c].eqNullSafe(per_vector[c]) for c in cols]

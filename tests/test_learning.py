@@ -41,7 +41,7 @@ def _brute_neighbours(rows, k):
 def test_k_nearest_matches_brute_force_across_many_cells(spark):
     df, rows = _points(spark)
     k = 7
-    got = neighbours.k_nearest(df, "pid", COLS, k, target=8, dims=3).collect()
+    got = neighbours.k_nearest(df, "pid", COLS, k, block_points=16).collect()
     ids, d, nbrs = _brute_neighbours(rows, k)
     want = {(int(ids[i]), r + 1): int(ids[j]) for i in range(len(ids)) for r, j in enumerate(nbrs[i])}
     assert {(r.id, r.rank): r.nbr_id for r in got} == want
@@ -65,7 +65,7 @@ def test_local_outlier_factor_matches_brute_force(spark):
 def test_dbscan_matches_brute_force(spark):
     df, rows = _points(spark)
     eps, min_samples = 0.9, 4
-    got = {r.pid: r for r in neighbours.dbscan(df, "pid", COLS, eps, min_samples).collect()}
+    got = {r.pid: r for r in neighbours.dbscan(df, "pid", COLS, eps, min_samples, block_points=16).collect()}
     ids, d, _ = _brute_neighbours(rows, 1)
     near = d <= eps
     core = near.sum(1) >= min_samples
@@ -282,7 +282,7 @@ def test_lof_with_a_heavily_repeated_point_matches_brute_force(spark):
 def test_dbscan_with_a_heavily_repeated_point(spark):
     df, rows = _with_repeats(spark)
     eps, min_samples = 0.9, 4
-    got = {r.pid: r for r in neighbours.dbscan(df, "pid", COLS, eps, min_samples).collect()}
+    got = {r.pid: r for r in neighbours.dbscan(df, "pid", COLS, eps, min_samples, block_points=16).collect()}
     ids, d, _ = _brute_neighbours(rows, 1)
     near = d <= eps
     core = near.sum(1) >= min_samples
