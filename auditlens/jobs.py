@@ -331,6 +331,24 @@ def executive_dashboard(spark: SparkSession, raw_dir: str, warehouse_dir: str |
     return dashboard.executive_dashboard(StoredWarehouse(spark, folder))
 
 
+def candidate_dashboard(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """How groups of candidates fare, from the stored star schema; it is loaded first if no folder is given."""
+    folder = warehouse_dir or scratch_path(spark, "warehouse")
+    if warehouse_dir is None:
+        etl.etl_star_schema(_wh(spark, raw_dir), folder, "load")
+    return dashboard.candidate_dashboard(StoredWarehouse(spark, folder))
+
+
+def exam_day_operations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How every center ran in every session, and where attendance and scores are heading."""
+    return dashboard.exam_day_operations(_wh(spark, raw_dir))
+
+
+def build_small_dimensions(spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Invigilators and question paper sets as dimensions of the star schema."""
+    return staffing.build_small_dimensions(_wh(spark, raw_dir), warehouse_dir or scratch_path(spark, "warehouse"))
+
+
 # --- score history ---------------------------------------------------------------
 
 DEFAULT_RUN_TIME = dt.datetime(2026, 7, 1, 0, 0, 0)

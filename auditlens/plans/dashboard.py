@@ -1,11 +1,11 @@
-"""Headline figures for leadership, from the nation down to districts."""
+"""Dashboards: headline figures for leadership, the running of each exam day, and how groups of candidates fare."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import safe_ratio
+from ..functions.columns import normalise_label, safe_ratio
 from ..operators.aggregates import exact_quantiles
 from . import eda, risk
 from .warehouse import Warehouse
@@ -45,3 +45,41 @@ def executive_dashboard(wh: Warehouse) -> DataFrame:
                        percent("present", "sittings").alias("attendance_rate_pct"), safe_ratio("score_sum", "scored").alias("avg_score"),
                        percent("passed", "present").alias("pass_pct"), F.col("complaints").alias("complaint_count"),
                        safe_ratio("complaints", "candidates").alias("complaint_rate"), F.col("high_risk").cast("long").alias("high_risk_count"), "integrity_index")
+
+
+def exam_day_operations(wh: Warehouse) -> DataFrame:
+    """Seat use, attendance, identity checks and scores of every center and session, with means over its last three sessions."""
+    present = F.col("attendance_status") == "present"
+    verified = F.coalesce(normalise_label("biometric_match_status") == "match", F.lit(False))
+    held = wh.fact_performance.where("center_id is not null").groupBy("center_id", "session_id").agg(
+        F.count("*").alias("candidates_allocated"), F.count_if(present).alias("candidates_present"), F.count_if(present & ~verified).alias("unverified"),
+        F.avg(F.when(present, F.col("total_score"))).alias("avg_score"))
+    seats = wh.raw.room.where("capacity > 0").dropDuplicates(["room_id"]).groupBy(F.col("exam_center_id").alias("center_id")).agg(F.sum("capacity").alias("seats"))
+    sessions = F.broadcast(wh.dim_session.select("session_id", "session_date", "start_time"))
+    rows = (held.join(sessions, "session_id").join(seats, "center_id", "left").withColumn("seats", F.coalesce("seats", F.lit(0)).cast("long"))
+            .withColumn("seat_use_pct", 100.0 * safe_ratio("candidates_allocated", "seats"))
+            .withColumn("attendance_rate_pct", 100.0 * safe_ratio("candidates_present", "candidates_allocated")))
+    last_three = Window.partitionBy("center_id").orderBy("session_date", "start_time", "session_id").rowsBetween(-2, 0)
+    return rows.select("center_id", "session_id", "seats", "candidates_allocated", "candidates_present", "seat_use_pct", "attendance_rate_pct",
+                       F.avg("attendance_rate_pct").over(last_three).alias("moving_attendance_pct"), "unverified", "avg_score",
+                       F.avg("avg_score").over(last_three).alias("moving_avg_score"))
+
+
+def candidate_dashboard(wh: Warehouse) -> DataFrame:
+    """Attendance, scores and pass rates by gender, category, disability and age; rows without a value form a group of their own."""
+    median = exact_quantiles(eda.present_scores(wh), "total_score", [0.5]).select("quantile").scalar()
+    sessions = F.broadcast(wh.dim_session.select("session_id", "session_date"))
+    people = wh.dim_candidate.select("candidate_id", "gender", "category_id", "pwbd_status_id", "date_of_birth")
+    rows = (wh.fact_performance.select("candidate_id", "session_id", "attendance_status", "total_score")
+            .join(people, "candidate_id", "left").join(sessions, "session_id", "left"))
+    before_birthday = F.date_format("session_date", "MMdd") < F.date_format("date_of_birth", "MMdd")
+    values = {"gender": normalise_label("gender"), "category": F.col("category_id").cast("string"),
+              "disability": F.col("pwbd_status_id").cast("long").cast("string"),
+              "age": (F.year("session_date") - F.year("date_of_birth") - before_birthday.cast("int")).cast("string")}
+    groups = F.explode(F.array(*[F.struct(F.lit(name).alias("grouping"), value.alias("group_value")) for name, value in values.items()]))
+    present = F.col("attendance_status") == "present"
+    total = F.when(present, F.col("total_score"))
+    return (rows.select(groups.alias("g"), "candidate_id", "attendance_status", "total_score").groupBy("g.grouping", "g.group_value")
+            .agg(F.count_distinct("candidate_id").alias("total_candidates"), (100.0 * safe_ratio(F.count_if(present), F.count("*"))).alias("attendance_rate_pct"),
+                 F.avg(total).alias("avg_score"), F.median(total).alias("median_score"), F.stddev_samp(total).alias("stddev_score"),
+                 (100.0 * safe_ratio(F.count_if(total >= median), F.count_if(present))).alias("pass_pct")))

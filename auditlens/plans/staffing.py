@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import normalise_label, seeded_uniform_key
 from ..operators.ranking import attach_ranks
+from ..sources.sinks import commit, new_attempt, read_run, write_part
+from .etl import STAR
 from .warehouse import Warehouse
 
 CANDIDATES_PER_INVIGILATOR = 30
@@ -67,3 +71,31 @@ def invigilator_coverage(wh: Warehouse, limit: int = CANDIDATES_PER_INVIGILATOR)
     ratio = F.try_divide(F.col("candidates_allocated").cast("double"), F.col("invigilators_assigned").cast("double"))
     return both.select(*place, *counts, ratio.alias("candidates_per_invigilator"),
                        F.coalesce(ratio > limit, F.col("candidates_allocated") > 0).alias("over_limit"))
+
+
+SET_CODES = ("SET-A", "SET-B", "SET-C", "SET-D")
+
+
+def small_dimensions(invigilator: DataFrame, exam_score: DataFrame) -> dict[str, DataFrame]:
+    """The dimensions of invigilators and of question paper sets; a set's id is its session's with the digit of the set behind it."""
+    paper = F.col("question_paper_set_id")
+    code = F.get(F.array(*map(F.lit, SET_CODES)), (F.pmod(paper, F.lit(10)) - 1).cast("int"))
+    return {
+        "dim_invigilator": invigilator.select("invigilator_id", "full_name", "experience_years"),
+        "dim_question_paper_set": exam_score.where(paper.isNotNull()).select(paper).distinct().select(
+            paper, ((paper - F.pmod(paper, F.lit(10))) / 10).cast("long").alias("session_id"), code.alias("set_code")),
+    }
+
+
+def build_small_dimensions(wh: Warehouse, warehouse_dir: str, run_id: str = "load") -> DataFrame:
+    """Write both small dimensions beside the star schema, and return their members in one table."""
+    spark, root, attempt = wh.spark, os.path.join(warehouse_dir, STAR), new_attempt()
+    tables = small_dimensions(wh.raw.invigilator, wh.raw.exam_score)
+    for name, df in tables.items():
+        write_part(df, root, name, run_id, attempt)
+    commit(spark, root, list(tables), run_id, attempt)
+    stored = read_run(spark, root, run_id)
+    none = F.lit(None)
+    people = stored["dim_invigilator"].select(F.lit("dim_invigilator").alias("dimension"), F.col("invigilator_id").alias("member_id"),
+                                              none.cast("long").alias("session_id"), F.col("full_name").alias("label"), "experience_years")
+    return people.union(stored["dim_question_paper_set"].select(F.lit("dim_question_paper_set"), "question_paper_set_id", "session_id", "set_code", none.cast("int")))

@@ -22,3 +22,11 @@ SELECT center_id, session_id, coalesce(s.n, 0) AS candidates_allocated, coalesce
        CASE WHEN i.n > 0 THEN coalesce(s.n, 0) / i.n > 30 ELSE coalesce(s.n, 0) > 0 END AS over_limit
 FROM seated s FULL JOIN served i USING (center_id, session_id)
 """
+
+BUILD_SMALL_DIMENSIONS_SQL = """
+SELECT 'dim_invigilator' AS dimension, invigilator_id AS member_id, CAST(NULL AS BIGINT) AS session_id, full_name AS label, experience_years FROM invigilator
+UNION ALL
+SELECT DISTINCT 'dim_question_paper_set', question_paper_set_id, question_paper_set_id // 10,
+       CASE question_paper_set_id % 10 WHEN 1 THEN 'SET-A' WHEN 2 THEN 'SET-B' WHEN 3 THEN 'SET-C' WHEN 4 THEN 'SET-D' END, NULL
+FROM exam_score WHERE question_paper_set_id IS NOT NULL
+"""

@@ -4,13 +4,16 @@ from collections import Counter
 import pytest
 
 from auditlens import jobs
-from auditlens.plans import staffing, staffing_sql
+from auditlens.plans import dashboard_sql, staffing, staffing_sql
 from auditlens.plans.runs import forecast_accuracy
 
 from reference_rows import assert_same_rows
 
 CASES = [
     (jobs.build_fact_invigilator, staffing_sql.BUILD_FACT_INVIGILATOR_SQL, ["invigilator_assignment_id"]),
+    (jobs.build_small_dimensions, staffing_sql.BUILD_SMALL_DIMENSIONS_SQL, ["dimension", "member_id"]),
+    (jobs.exam_day_operations, dashboard_sql.EXAM_DAY_OPERATIONS_SQL, ["center_id", "session_id"]),
+    (jobs.candidate_dashboard, dashboard_sql.CANDIDATE_DASHBOARD_SQL, ["grouping", "group_value"]),
     (jobs.invigilator_coverage, staffing_sql.INVIGILATOR_COVERAGE_SQL, ["center_id", "session_id"]),
 ]
 
