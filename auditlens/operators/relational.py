@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,15 +26,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return l.join(r, cond, how).select(*out_keys, *rest_l, *rest_r)
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str], keep: Iterable[str] = ()) -> DataFrame:
-    """Select ``keep`` plus the renamed columns of ``mapping`` (old -> new)."""
-    return df.select(*keep, *[F.col(old).alias(new) for old, new in mapping.items()])
-
-
-def fill_defaults(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    return df.fillna(dict(values))
-
-
 def count_children(parent: DataFrame, parent_key: str, child: DataFrame, child_key: str,
                    count_col: str, distinct_of: str | None = None) -> DataFrame:
     """Child rows per parent key, zero included; pre-aggregated before the join.
@@ -74,17 +65,6 @@ def union_distinct(frames: Sequence[DataFrame], col: str) -> DataFrame:
     return stacked.where(F.col(col).isNotNull()).distinct()
 
 
-def except_keys(a: DataFrame, a_col: str, b: DataFrame, b_col: str) -> DataFrame:
-    """Distinct non-null values of ``a_col`` that ``b_col`` never holds."""
-    left = a.select(F.col(a_col).alias("value")).where(F.col("value").isNotNull()).distinct()
-    right = b.select(F.col(b_col).alias("value")).where(F.col("value").isNotNull())
-    return left.join(right, "value", "left_anti")
-
-
 def one_hot(df: DataFrame, col: str, values: Sequence[object], prefix: str) -> DataFrame:
-    """One 0/1 indicator per listed value; none dropped."""
-    return df.select("*", *[(F.col(col) == F.lit(v)).cast("int").alias(f"{prefix}_{v}") for v in values])
-
-
-def running_window(*partition: str) -> Window:
-    return Window.partitionBy(*partition)
+    """One 0/1 indicator per listed value; none dropped. A null value has 0 in all of them."""
+    return df.select("*", *[F.col(col).eqNullSafe(F.lit(v)).cast("int").alias(f"{prefix}_{v}") for v in values])

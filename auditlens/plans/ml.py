@@ -171,14 +171,6 @@ def shap_importance(contributions: DataFrame) -> DataFrame:
     return means.withColumn("importance_rank", F.rank().over(Window.orderBy(F.desc("mean_abs"))))  # one row per feature
 
 
-def with_probability(df: DataFrame, p: str, out: str = "risk_probability") -> DataFrame:
-    return df.withColumn(out, F.col(p))
-
-
-def round_prob(c: str) -> F.Column:
-    return round_half_even(c, 3)
-
-
 # --- unsupervised detectors ----------------------------------------------------
 
 def isolation_forest_scores(scaled: DataFrame, trees: int = 200, seed: int = 42) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import types as T
 
 from auditlens import jobs
 from auditlens.operators.quality import type_rejections
+from auditlens.operators.relational import one_hot
 from auditlens.plans import eda, views
 from auditlens.plans.warehouse import Warehouse
 
@@ -18,6 +19,11 @@ def test_type_rejections_counts_uncastable_values(spark):
     assert got == {"complaint_id": 1, "complaint_date": 2}
 
 
+def test_indicators_of_unknown_and_null_values_are_zero(spark):
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], "kind string")
+    assert [tuple(r)[1:] for r in one_hot(rows, "kind", ["a", "c"], "is").collect()] == [(1, 0), (0, 0), (0, 0)]
+
+
 def test_views_answer_sql(spark, sf001):
     wh = Warehouse.from_raw(spark, sf001)
     names = {r.view_name for r in views.register_views(wh).collect()}
