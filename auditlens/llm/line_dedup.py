@@ -17,7 +17,7 @@ set-similarity join:
   one comparison each. Lines that don't match it after the exact check are
   compared with all their others in a second pass.
 
-DataFrame functions only. Words are compared by 64-bit hashes.
+DataFrame functions only. Words are compared by 56 bits of their hashes or more.
 """
 
 from __future__ import annotations
@@ -77,20 +77,18 @@ def _prefixes(docs: DataFrame) -> DataFrame:
     """Of every line: place, identity of its word set, number of different words, signature and the rare words at its front.
 
     A word becomes one number, rarity above 56 bits of its hash. Without nulls among
-    them, Spark sorts these numbers as plain longs. The signature takes the bits that
-    are left out, so sets with equal key and signature agree in all but one bit of
-    each hash.
+    them, Spark sorts these numbers as plain longs.
     """
-    ordered = F.expr(f"sort_array(transform(words, w -> (w & {(1 << 56) - 1}L)"
-                     f" | shiftleft(cast(get(levels, cast(w & {COUNTERS - 1} as int)) as long), 56)))")
-    # Bit 57 of a word says which half of the signature it changes; `bits` is both halves, one xor the other.
-    bits = F.expr("aggregate(words, 0L, (s, w) -> s ^ shiftleft(1L, cast(shiftrightunsigned(w, 58) as int)))")
-    upper = F.expr("aggregate(words, 0L, (s, w) -> s ^ shiftleft(shiftrightunsigned(w, 57) & 1L, cast(shiftrightunsigned(w, 58) as int)))")
+    ordered = F.expr(f"array_distinct(sort_array(transform(words, w -> (w & {(1 << 56) - 1}L)"
+                     f" | shiftleft(cast(get(levels, cast(w & {COUNTERS - 1} as int)) as long), 56))))")
+    # Bit 6 of a word says which half of the signature it changes; `bits` is both halves, one xor the other.
+    bits = F.expr("aggregate(ordered, 0L, (s, w) -> s ^ shiftleft(1L, cast(w & 63 as int)))")
+    upper = F.expr("aggregate(ordered, 0L, (s, w) -> s ^ shiftleft((w >> 6) & 1L, cast(w & 63 as int)))")
     front = F.expr("transform(slice(ordered, 1, size(ordered) - cast((4 * size(ordered) + 4) div 5 as int) + 1),"
                    " w -> w & 4294967295L)")
     return (_lines(docs).withColumn("levels", _rarity(docs).scalar())
-            .select(*AT, "levels", _word_set("content").alias("words"))
-            .select(*AT, "words", ordered.alias("ordered"))
+            .select(*AT, "levels", F.transform(_words("content"), lambda w: F.xxhash64(w)).alias("words"))
+            .select(*AT, ordered.alias("ordered"))
             .select(*AT, F.xxhash64("ordered").alias("key"), F.size("ordered").alias("size"), bits.alias("bits"), upper.alias("upper"),
                     front.alias("front")))
 
@@ -150,9 +148,9 @@ def _matches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places (doc_id, line from 0) of all lines that match an earlier line; earlier is by doc_id, then line."""
     lines = _stored(_prefixes(docs), "line-prefixes").where("size > 0")
-    first = lines.groupBy("key", "bits", "upper").agg(F.min(F.struct(*AT)).alias("first"))
+    first = lines.groupBy("key", "bits").agg(F.min(F.struct(*AT)).alias("first"))
     is_first = F.struct(*AT) == F.col("first")
-    placed = _stored(lines.join(first, ["key", "bits", "upper"]).select(
+    placed = _stored(lines.join(first, ["key", "bits"]).select(
         *AT, "size", "bits", "upper", F.when(is_first, F.col("front")).alias("front")), "placed-lines")
     copies = placed.where("front is null").select(*AT)
     firsts = placed.where("front is not null")
