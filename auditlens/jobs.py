@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators.neighbours import checkpointed
-from .plans import catalog, dashboard, eda, etl, exam_ops, fairness, history, ml, quality, risk, runs, staffing, views
+from .plans import audit_model, catalog, coordination, dashboard, eda, etl, exam_ops, fairness, history, ml, quality, risk, rules, runs, staffing, views
 from .plans.stored import StoredWarehouse
 from .plans.warehouse import Warehouse
 from .session import scratch_path
@@ -470,6 +470,13 @@ def train_and_store_risk_model(spark: SparkSession, raw_dir: str, model_dir: str
     return ml.train_and_store(spark, feats, split, model, model_dir or scratch_path(spark, "risk-model"))
 
 
+def retrain_from_audits(spark: SparkSession, raw_dir: str, model_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Risk of every center, learned from the findings of past audits instead of known bad centers."""
+    wh = _wh(spark, raw_dir)
+    return audit_model.retrain_from_audits(ml.center_features(wh), audit_model.audit_outcomes(wh.raw.audit, wh.raw.audit_finding),
+                                           model_dir or scratch_path(spark, "audit-model"), seed)
+
+
 def tree_shap(spark: SparkSession, raw_dir: str, seed: int = 42) -> DataFrame:
     """Exact tree Shapley contributions per center and feature to the risk log-odds."""
     feats, _, model = _fitted(spark, raw_dir, seed)
@@ -537,6 +544,16 @@ def integrity_run_end_to_end(spark: SparkSession, raw_dir: str, warehouse_dir: s
                                          out_dir or scratch_path(spark, "run"), at, DEFAULT_RUN_TIME, seed)
 
 
+def exam_rule_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Shared seats, double sittings, overfull centers and answer sheets of absent candidates."""
+    return rules.exam_rule_violations(_wh(spark, raw_dir).raw)
+
+
+def coordinated_candidates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Groups at one center and session who answered alike and unlike the rest of the country."""
+    return coordination.coordinated_candidates(_wh(spark, raw_dir))
+
+
 def typed_load_rejections(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Values present in the raw files that do not fit their declared type."""
     return quality.typed_load_rejections(_wh(spark, raw_dir).raw)
