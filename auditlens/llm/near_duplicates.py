@@ -1,9 +1,12 @@
 """Near-duplicate documents: all pairs whose sets of 5-word windows have a Jaccard similarity of 0.8.
 
-MinHash banding finds the candidates. Each document has a signature in each of
-several bands. Two documents meet if they share one of them. All signatures have
-the greatest length at which the chance to meet reaches the target recall at the
-least similarity asked for.
+A MinHash LSH forest finds the candidates. In each of several prefix tries a
+document has a path of one byte per level, kept as one number, so that a branch
+is a range of sorted numbers. Documents meet if their paths share a prefix in some
+trie. Prefixes start at full depth and are shortened level by level. Pairs that
+meet in only one or two tries tell how many pairs have not met yet; shortening ends
+when these are few enough for the target recall, and at the latest at the depth
+that reaches it for the least similarity asked for.
 
 Documents that meet, directly or through others, form a family. The exact
 check runs within families: one task compares all members of a small family
@@ -34,7 +37,7 @@ BLOCK_DOCS = 1500
 BLOCK_BYTES = 8_000_000
 
 
-def prefix_depth(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
+def least_depth(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
     """The longest prefix at which two documents of this similarity meet in some trie with the target recall."""
     while depth > 1 and 1 - (1 - similarity ** depth) ** trees < recall:
         depth -= 1
@@ -54,7 +57,7 @@ def window_sets(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.
 
 
 def signatures(docs: DataFrame, window: int, trees: int, depth: int) -> DataFrame:
-    """Of every document with words: number of windows, an identity of their set, and its prefix in each trie."""
+    """Of every document with words: number of windows, an identity of their set, and its path in each trie."""
     factors = mix(np.arange(1, trees * depth + 1, dtype=np.uint64)) | np.uint64(1)
 
     def signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,19 +67,49 @@ def signatures(docs: DataFrame, window: int, trees: int, depth: int) -> DataFram
             if not len(has):
                 continue
             starts = at[has]
-            prefixes = np.zeros((trees, len(has)), np.uint64)
+            paths = np.zeros((trees, len(has)), np.uint64)
             for k, factor in enumerate(factors):
                 tree = k // depth
-                prefixes[tree] = mix(prefixes[tree] * np.uint64(31) + np.minimum.reduceat(hashes * factor, starts))
+                branch = mix(np.minimum.reduceat(hashes * factor, starts)) >> np.uint64(56)
+                paths[tree] = paths[tree] << np.uint64(8) | branch
             identity = [np.add.reduceat(mix(hashes ^ np.uint64(seed)), starts).view(np.int64) for seed in (1, 2)]
-            flat = pa.array(prefixes.T.ravel().view(np.int64))
+            flat = pa.array(paths.T.ravel().view(np.int64))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(has) + 1, dtype=np.int32) * trees), flat)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id").take(pa.array(has)), pa.array(np.diff(at)[has]), pa.array(identity[0]),
                  pa.array(identity[1]), pa.array(np.diff(offsets)[has]), lists],
-                ["doc_id", "windows", "set_1", "set_2", "bytes", "prefixes"])
+                ["doc_id", "windows", "set_1", "set_2", "bytes", "paths"])
 
-    return docs.mapInArrow(signed, "doc_id long, windows long, set_1 long, set_2 long, bytes long, prefixes array<long>")
+    return docs.mapInArrow(signed, "doc_id long, windows long, set_1 long, set_2 long, bytes long, paths array<long>")
+
+
+def pairs_not_met(once: int, twice: int) -> float:
+    """Pairs that met in no trie, from those that met in just one and in just two (Chao's estimate).
+
+    One more pair than seen is assumed to have met once, as few pairs prove little.
+    """
+    return (once + 1) ** 2 / (2 * (twice + 1))
+
+
+def meeting_pairs(documents: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Pairs (a, b) of each document of (doc_id, paths) and the first one on its branch, in any trie.
+
+    Prefixes are shortened until the target recall.
+    """
+    spark = documents.sparkSession
+    for depth in range(DEPTH, least_depth(similarity, recall) - 1, -1):
+        on_branch = (documents.select("doc_id", F.posexplode("paths").alias("tree", "path"))
+                     .select("doc_id", "tree", F.shiftrightunsigned("path", 8 * (DEPTH - depth)).alias("prefix")))
+        shared = on_branch.groupBy("tree", "prefix").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+        path = scratch_path(spark, "meeting-pairs")
+        (on_branch.join(shared, ["tree", "prefix"]).where("doc_id <> least")
+         .groupBy(F.col("doc_id").alias("a"), F.col("least").alias("b")).agg(F.count("*").alias("tries")).write.parquet(path))
+        pairs = spark.read.parquet(path)
+        met, once, twice = pairs.agg(F.count("*"), F.count_if(F.col("tries") == 1), F.count_if(F.col("tries") == 2)).first()
+        missing = pairs_not_met(once, twice)
+        if met >= recall * (met + missing):
+            break
+    return pairs.select("a", "b")
 
 
 def linked(sets: np.ndarray, at: np.ndarray, similarity: float) -> np.ndarray:
@@ -141,7 +174,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, window: int
 
     A text of fewer words than a window has one window of all its words. A text
     without words, or null, is like no other. Rows that share a doc_id count as
-    one document, by whichever row is larger. Further columns are ignored.
+    one document, compared by one of these rows. Further columns are ignored.
     """
     spark = docs.sparkSession
 
@@ -151,15 +184,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, window: int
         return spark.read.parquet(path)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    depth = prefix_depth(similarity, recall)
-    signed = stored(signatures(texts, window, TREES, depth), "signatures")
+    signed = stored(signatures(texts, window, TREES, DEPTH), "signatures")
     same = ["windows", "set_1", "set_2"]
     copies = signed.groupBy(*same).agg(F.min("doc_id").alias("copy_of"))
-    first = signed.join(copies, same).where("doc_id = copy_of").select("doc_id", "bytes", "prefixes")
-    met = first.select("doc_id", F.posexplode("prefixes").alias("tree", "prefix"))
-    meeting = met.groupBy("tree", "prefix").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    family = stored(connected_components(met.join(meeting, ["tree", "prefix"]).select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
-                    .toDF("doc_id", "family"), "families")
+    first = signed.join(copies, same).where("doc_id = copy_of").select("doc_id", "bytes", "paths")
+    family = stored(connected_components(meeting_pairs(first, similarity, recall)).toDF("doc_id", "family"), "families")
 
     members = family.join(first.select("doc_id", "bytes").dropDuplicates(["doc_id"]), "doc_id")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("bytes") / BLOCK_BYTES)).cast("int")
