@@ -59,7 +59,8 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int,
 
     bin = min(bins, 1 + floor(bins (x - lo0) / (hi0 - lo0))); a constant
     group widens to lo0 - 0.5 .. hi0 + 0.5. Columns: group_cols, bin, lo,
-    hi, n, and group_n (the group's value count).
+    hi, n, and group_n (the group's value count). Groups must be few (a flag
+    or category): their bounds go to every task.
     """
     group_cols = list(group_cols)
     vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("_x"))
@@ -73,7 +74,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int,
                            F.when(same, F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("lo0"),
                            F.when(same, F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("hi0"))
     b = F.lit(bins)
-    binned = vals.join(bounds, keys).select(
+    binned = vals.join(F.broadcast(bounds), keys).select(
         *keys, F.least(b, F.lit(1) + F.floor(F.lit(float(bins)) * (F.col("_x") - F.col("lo0"))
                                              / (F.col("hi0") - F.col("lo0"))).cast("int")).alias("bin"))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))
