@@ -25,12 +25,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.session import scratch_path
+from auditlens.llm.marks import in_order, marked, marks, stored
 
 LEAST_UNEQUAL = 4  # words of the smallest set that matches another one
 COUNTERS = 1 << 21
-MARKS = 1 << 19  # numbers of 64 bits
-BLOCK = 1 << 10  # places gathered at a time
 AT = ["doc_id", "line"]
 
 
@@ -51,15 +49,6 @@ def _word_set(content: str) -> Column:
     return F.array_distinct(F.transform(_words(content), lambda w: F.xxhash64(w)))
 
 
-def _in_order(values: DataFrame) -> DataFrame:
-    """One row with all of (place, value) as an array; ``values`` has every place from 0 once, their number is fixed."""
-    def gathered(by: str) -> Column:
-        return F.transform(F.array_sort(F.collect_list(F.struct(by, "value"))), lambda x: x["value"])
-
-    blocks = values.groupBy(F.expr(f"place div {BLOCK}").alias("block")).agg(gathered("place").alias("value"))
-    return blocks.groupBy().agg(F.flatten(gathered("block")))
-
-
 def _rarity(docs: DataFrame) -> DataFrame:
     """One row with a number for each word counter: three times the binary logarithm of its count.
 
@@ -70,7 +59,7 @@ def _rarity(docs: DataFrame) -> DataFrame:
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(COUNTERS - 1).cast("int").alias("place")).count()
     every = docs.sparkSession.range(COUNTERS).select(F.col("id").cast("int").alias("place"))
     level = F.coalesce(F.round(3 * F.log2("count")), F.lit(0)).cast("byte")
-    return _in_order(every.join(_stored(counts, "word-counts"), "place", "left").select("place", level.alias("value")))
+    return in_order(every.join(stored(counts, "word-counts"), "place", "left").select("place", level.alias("value")))
 
 
 def _prefixes(docs: DataFrame) -> DataFrame:
@@ -109,35 +98,14 @@ def _may_match(late: str, early: str) -> Column:
                  + bit_count({late}.upper ^ {late}.bits ^ {early}.upper ^ {early}.bits)) <= {late}.size + {early}.size""")
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written and read back; its size is then known, so that Spark broadcasts it only if it is small."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _marks(keys: DataFrame) -> DataFrame:
-    """One row with a bitmap of fixed size that marks the hashes ``key`` of ``keys``."""
-    known = keys.select(F.expr(f"cast(key & {MARKS - 1} as int)").alias("place"), F.expr("shiftleft(1L, cast(shiftright(key, 32) & 63 as int))").alias("bit"))
-    known = _stored(known.groupBy("place").agg(F.bit_or("bit").alias("bits")), "marks")
-    every = keys.sparkSession.range(MARKS).select(F.col("id").cast("int").alias("place"))
-    return _in_order(every.join(known, "place", "left").select("place", F.coalesce("bits", F.lit(0).cast("long")).alias("value")))
-
-
-def _marked(marks: DataFrame, key: Column) -> Column:
-    """Whether ``key`` may be among the marked hashes; true for all that are."""
-    place = F.get(marks.scalar(), key.bitwiseAND(MARKS - 1).cast("int"))
-    return F.getbit(place, F.shiftright(key, 32).bitwiseAND(63).cast("int")) == 1
-
-
 def _matches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The later lines of those pairs (doc_id, line, early_doc, early_line) whose word sets match.
 
     Marks find nearly all other lines where they are read, so that whole texts are not shuffled.
     """
     involved = pairs.select(*AT).union(pairs.select("early_doc", "early_line"))
-    marks = _marks(involved.select(F.xxhash64(*AT).alias("key")))
-    words = _stored(_lines(docs).where(_marked(marks, F.xxhash64(*AT))).select(*AT, _word_set("content").alias("words"))
+    known = marks(involved.select(F.xxhash64(*AT).alias("key")))
+    words = stored(_lines(docs).where(marked(known, F.xxhash64(*AT))).select(*AT, _word_set("content").alias("words"))
                     .join(involved.distinct(), AT, "left_semi").dropDuplicates(AT), "lines-to-compare")
     early = words.select(F.col("doc_id").alias("early_doc"), F.col("line").alias("early_line"), F.col("words").alias("early_words"))
     shared = F.size(F.array_intersect("words", "early_words"))
@@ -147,10 +115,10 @@ def _matches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Places (doc_id, line from 0) of all lines that match an earlier line; earlier is by doc_id, then line."""
-    lines = _stored(_prefixes(docs), "line-prefixes").where("size > 0")
+    lines = stored(_prefixes(docs), "line-prefixes").where("size > 0")
     first = lines.groupBy("key", "bits").agg(F.min(F.struct(*AT)).alias("first"))
     is_first = F.struct(*AT) == F.col("first")
-    placed = _stored(lines.join(first, ["key", "bits"]).select(
+    placed = stored(lines.join(first, ["key", "bits"]).select(
         *AT, "size", "bits", "upper", F.when(is_first, F.col("front")).alias("front")), "placed-lines")
     copies = placed.where("front is null").select(*AT)
     firsts = placed.where("front is not null")
@@ -165,15 +133,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     with_all = (late.where("not near").alias("l").join(dealt.alias("e"), "word").where(_may_match("l", "e"))
                 .select("l.doc_id", "l.line", F.struct("e.doc_id", "e.line").alias("early"), F.lit(False).alias("near")))
     # One candidate settles most lines. The others are compared with all of theirs below.
-    likely = _stored(with_first.union(with_all).groupBy(*AT).agg(
+    likely = stored(with_first.union(with_all).groupBy(*AT).agg(
         F.min("early").alias("early"), (F.max("near") | (F.min("early") != F.max("early"))).alias("more")), "likely-matches")
-    matched = _stored(_matches(docs, likely.select(*AT, F.col("early.doc_id").alias("early_doc"), F.col("early.line").alias("early_line"))),
+    matched = stored(_matches(docs, likely.select(*AT, F.col("early.doc_id").alias("early_doc"), F.col("early.line").alias("early_line"))),
                       "line-matches")
 
-    open_lines = _stored(likely.where("more").select(*AT).join(matched, AT, "left_anti"), "open-lines")
-    open_fronts = _stored(_fronts(firsts.join(open_lines, AT, "left_semi")), "open-fronts")
-    marked = _marked(_marks(open_fronts.select(F.xxhash64("word").alias("key"))), F.xxhash64("word"))
-    again = _stored(open_fronts.alias("l").join(fronts.where(marked).alias("e"), "word").where(_may_match("l", "e"))
+    open_lines = stored(likely.where("more").select(*AT).join(matched, AT, "left_anti"), "open-lines")
+    open_fronts = stored(_fronts(firsts.join(open_lines, AT, "left_semi")), "open-fronts")
+    is_open = marked(marks(open_fronts.select(F.xxhash64("word").alias("key"))), F.xxhash64("word"))
+    again = stored(open_fronts.alias("l").join(fronts.where(is_open).alias("e"), "word").where(_may_match("l", "e"))
                     .select("l.doc_id", "l.line", F.col("e.doc_id").alias("early_doc"), F.col("e.line").alias("early_line"))
                     .distinct(), "more-line-pairs")
     return copies.union(matched) if again.isEmpty() else copies.union(matched).union(_matches(docs, again))
@@ -194,9 +162,9 @@ def remove_repeated_lines(docs: DataFrame, keep_scraps: bool = True) -> DataFram
     """
     doc_id, lost = (name + "_" * (1 + max(map(len, docs.columns))) for name in ("doc_id", "lost"))  # no column has these names
     gone = repeated_lines(docs).groupBy(F.col("doc_id").alias(doc_id)).agg(F.collect_set("line").alias(lost))
-    gone = _stored(gone, "repeated-lines")
+    gone = stored(gone, "repeated-lines")
     # Documents that surely lose nothing are passed on where they are read.
-    loses = F.coalesce(_marked(_marks(gone.select(F.xxhash64(doc_id).alias("key"))), F.xxhash64(docs["doc_id"].cast("long"))), F.lit(True))
+    loses = F.coalesce(marked(marks(gone.select(F.xxhash64(doc_id).alias("key"))), F.xxhash64(docs["doc_id"].cast("long"))), F.lit(True))
     left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(lost, i))
     out = docs.where(loses).join(gone, docs["doc_id"] == gone[doc_id], "left")
     if not keep_scraps:

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlens.llm.marks import marked, marks
 from auditlens.session import scratch_path
 
 MAX_FALSE_REJECTION = 0.02
@@ -146,7 +147,9 @@ def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -
     exceeds = F.array_compact(F.array(*[
         F.when(F.col(a) / F.greatest(F.col(b), F.lit(1)) > F.element_at("cutoffs", F.lit(rule)), F.lit(rule))
         for rule, (a, b) in RULES.items()]))
-    judged = (counted.withColumn("stratum", F.coalesce(stratum, F.lit(""))).join(cutoffs, "stratum", "left")
+    # One small map for all: a stratum has cutoffs only if it has over a thousand labelled documents.
+    by_stratum = cutoffs.agg(F.map_from_entries(F.collect_list(F.struct("stratum", "cutoffs"))).alias("all")).scalar()
+    judged = (counted.withColumn("cutoffs", F.element_at(by_stratum, F.coalesce(stratum, F.lit(""))))
               .withColumn("failed_rules", F.coalesce(exceeds, F.array().cast("array<string>")))
               .withColumn("base_failed", base_failed()))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
@@ -154,6 +157,15 @@ def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose document passes all rules, with their columns unchanged."""
-    kept = judge_documents(docs, labels, stratum).groupBy("doc_id").agg(F.bool_and("kept").alias("_kept")).where("_kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` whose document passes all rules, with their columns unchanged.
+
+    Rows that share a doc_id are one document, and so are all rows without one; it
+    goes if any of them fails.
+    """
+    path = scratch_path(docs.sparkSession, "rejected-documents")
+    judge_documents(docs, labels, stratum).where("not kept").select(F.col("doc_id").alias("rejected")).distinct().write.parquet(path)
+    rejected = docs.sparkSession.read.parquet(path)
+    # Most documents that stay are known by the marks where they are read, and their texts are not shuffled.
+    may_fail = marked(marks(rejected.select(F.xxhash64("rejected").alias("key"))), F.xxhash64(docs["doc_id"]))
+    checked = docs.where(may_fail).join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected"]), "left_anti")
+    return checked.union(docs.where(~may_fail))

@@ -137,6 +137,45 @@ def test_near_duplicates_share_a_class(docs):
     assert all(rows[i]["class_id"] == i for i in (*range(20), 22, 23, 24))
 
 
+def test_near_duplicates_equal_a_comparison_of_all_documents(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(90):
+        words = list(rows[rng.randrange(len(rows))][1].split()) if i % 3 else [f"w{rng.randrange(5000)}" for _ in range(rng.randint(1, 120))]
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(len(words))] = f"v{rng.randrange(5000)}"
+        rows.append((i, " ".join(words)))
+    sets = {i: frozenset(tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))) for i, w in ((i, text.split()) for i, text in rows)}
+    similar = {i: {sets[j] for j in sets if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])} for i in sets}
+    label = {i: i for i in sets}
+    for _ in sets:
+        label = {i: min(label[j] for j in sets if sets[j] in similar[i]) for i in sets}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in found} == {i: (label[i], len(similar[i]) - 1) for i in sets}
+
+
+def test_prefixes_are_shortened_until_the_target_recall(spark):
+    # Each pair of documents shares all levels but the last of one trie, and nothing in the others.
+    path = lambda top, last: (top << 16) + last
+    far = [(2 * i + k, [path(9 * i + 1, k), *(path(9 * i + 2 + k, t) for t in range(3))]) for i in range(50) for k in (0, 1)]
+    pairs = near_duplicates.meeting_pairs(spark.createDataFrame(far, "doc_id long, paths array<long>"), 0.8, 0.9999)
+    assert {tuple(r) for r in pairs.collect()} == {(2 * i + 1, 2 * i) for i in range(50)}
+    assert near_duplicates.pairs_not_met(0, 9) < 0.1 < near_duplicates.pairs_not_met(9, 9)
+    assert near_duplicates.least_depth(0.8, 0.9999) < near_duplicates.DEPTH == near_duplicates.least_depth(1.0, 0.9999)
+
+
+def test_learned_cutoffs_drop_documents_of_their_language_alone(spark):
+    # Made-up texts: English ones with many symbols are labelled bad; other languages have too few labels for rules.
+    rows = [(i, " ".join(f"word{k}{'#' if i < 100 else ''}" for k in range(60)), "en") for i in range(2100)]
+    rows += [(3000, rows[0][1], "fr"), (3001, rows[0][1], None), (3002, None, "en"), (None, rows[200][1], "en"), (200, "short", "en")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("rejected", F.lit("x"))
+    labels = spark.range(2100).selectExpr("id as doc_id", "int(id >= 100) as quality")
+    kept = quality_rules.keep_good_documents(table, labels)
+    assert kept.columns == table.columns
+    assert {r["doc_id"] for r in kept.collect()} == {*range(100, 2100), 3000, 3001, None} - {200}
+    assert quality_rules.keep_good_documents(table.where("false"), labels).count() == 0
+
+
 def test_quality_rules_without_labels_use_the_base_rules(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     kept = {r["doc_id"] for r in quality_rules.judge_documents(docs, labels).where("kept").collect()}
