@@ -56,6 +56,22 @@ def window_sets(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.
     return hashes[new], np.searchsorted(owner[new], np.arange(len(at)))
 
 
+def least_hashes(docs: DataFrame, window: int, tries: int) -> DataFrame:
+    """Of every document with words: the least hash of its windows under each of some functions, in full length."""
+    factors = mix(np.arange(1, tries + 1, dtype=np.uint64)) | np.uint64(1)
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches):
+            hashes, at = window_sets(data, offsets, window)
+            has = np.flatnonzero(np.diff(at))
+            if len(has):
+                least = np.stack([np.minimum.reduceat(hashes * factor, at[has]) for factor in factors], 1)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(has) + 1, dtype=np.int32) * tries), pa.array(least.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(has)), lists], ["doc_id", "least"])
+
+    return docs.mapInArrow(hashed, "doc_id long, least array<long>")
+
+
 def signatures(docs: DataFrame, window: int, trees: int, depth: int) -> DataFrame:
     """Of every document with words: number of windows, an identity of their set, and its path in each trie."""
     factors = mix(np.arange(1, trees * depth + 1, dtype=np.uint64)) | np.uint64(1)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.llm.near_duplicates import signatures
+from auditlens.llm.near_duplicates import least_hashes
 from auditlens.llm.samples import bounded_sample
 from auditlens.session import scratch_path
 
@@ -80,10 +80,10 @@ def term_counts(labelled: DataFrame) -> DataFrame:
 
 def unlike_texts(labelled: DataFrame, tries: int = 4) -> DataFrame:
     """Drop most near copies: of rows that share the least hash of their 5-word windows under any of some functions, the smallest doc_id stays."""
-    least = signatures(labelled.select("doc_id", "text"), 5, tries, 1).select("doc_id", "prefixes")
+    least = least_hashes(labelled.select("doc_id", "text"), 5, tries)
     rows = labelled.join(least.dropDuplicates(["doc_id"]), "doc_id")
     for k in range(tries):
-        rows = rows.groupBy(F.col("prefixes")[k]).agg(F.min_by(F.struct(*rows.columns), "doc_id").alias("row")).select("row.*")
+        rows = rows.groupBy(F.col("least")[k]).agg(F.min_by(F.struct(*rows.columns), "doc_id").alias("row")).select("row.*")
     return rows.select(labelled.columns)
 
 

@@ -210,6 +210,15 @@ def test_lexicon_sees_through_disguise_and_respects_exceptions():
     assert toxicity.score_text(finder, frozenset(), None)[0] < 0.5
 
 
+def test_only_near_copies_are_thinned_before_terms_are_learned(spark):
+    # Made-up words; rows from 400 on repeat an earlier text with one word more.
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(400)]
+    rows = [(i, t, i % 2) for i, t in enumerate(texts)] + [(400 + i, f"{t} more", 1) for i, t in enumerate(texts[:20])]
+    kept = toxicity.unlike_texts(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(400))
+
+
 def test_vector_search_ranks_by_cosine_and_skips_unusable_rows(spark):
     rng = random.Random(5)
     rows = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(60)]
