@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from auditlens.llm import (language, line_dedup, near_duplicates, packing, personal_data, pieces, quality_classifier, quality_rules, toxicity,
+from auditlens.llm import (jobs, language, line_dedup, near_duplicates, packing, personal_data, pieces, quality_classifier, quality_rules, toxicity,
                            vector_search)
 
 SCHEMA = "doc_id long, text string, lang string, line string"
@@ -219,6 +219,17 @@ def test_only_near_copies_are_thinned_before_terms_are_learned(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(400))
 
 
+def test_toxicity_job_learns_from_tables_and_scores_every_document(spark, scratch):
+    # Made-up words; "grobnik" stands for an insult.
+    rng = random.Random(11)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) + (" grobnik" if i % 4 == 0 else "") for i in range(400)]
+    rows = [*enumerate(texts), (400, None), (401, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    found = {r["doc_id"]: r["predicted"] for r in jobs.score_toxicity(spark, scratch).collect()}
+    assert found == {i: int(i < 400 and i % 4 == 0) for i in range(402)}
+
+
 def test_vector_search_ranks_by_cosine_and_skips_unusable_rows(spark):
     rng = random.Random(5)
     rows = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(60)]
