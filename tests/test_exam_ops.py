@@ -55,6 +55,16 @@ def test_allocate_seats_three_candidates_two_seats(spark):
     assert {out[1].seat_no, out[2].seat_no} == {1, 2}
 
 
+def test_seats_exploded_from_few_rooms_are_not_broadcast(spark, capsys):
+    cands = spark.range(50).select(F.col("id").alias("candidate_id"), F.lit(5).cast("long").alias("assigned_center_id"))
+    rooms = spark.createDataFrame([(10, 5, 40)], "room_id long, exam_center_id long, capacity int").localCheckpoint()
+    seats = exam_ops.allocate_seats(cands, rooms)
+    seats.explain()
+    plan = capsys.readouterr().out
+    assert "BuildLeft" not in plan and "SortMergeJoin" in plan
+    assert seats.where("allocated").select("seat_no").distinct().count() == 40
+
+
 def test_allocate_seats_no_seat_twice_and_seeded(spark, sf001):
     a = jobs.allocate_seats(spark, sf001, seed=42)
     used = a.where("allocated").groupBy("room_id", "seat_no").count().where("count > 1").count()
