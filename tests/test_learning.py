@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from auditlens.operators import clustering, forest, neighbours
+from auditlens.operators import blocks, clustering, forest, neighbours
 from auditlens.operators.forecast import trend_weekly_forecast
 from auditlens.plans import fairness, ml, publish
 
@@ -290,3 +290,19 @@ def test_dbscan_with_a_heavily_repeated_point(spark):
         assert got[int(pid)].is_core == bool(core[i])
     repeated = {got[10_000 + i].dbscan_cluster for i in range(40)}
     assert len(repeated) == 1 and repeated != {-1}
+
+
+def test_blocks_within_reach_of_many_others_send_each_point_a_bounded_number_of_times(spark):
+    # 128 blocks that all lie within reach of each other.
+    points = spark.range(256).select("id", F.col("id").cast("double").alias("x"), F.expr("id div 2").alias("block"))
+    pairs = blocks.near_blocks(points, ["x"], 1000.0)
+    assert pairs.count() == 128 ** 2
+
+    def sizes(found):
+        return found.groupby("id", as_index=False)["n"].sum()
+
+    found = blocks.compare(points, pairs, ["x"], lambda one, two, between: {"id": one["id"], "n": between.within(3.0).sum(1)}, "id long, n long", sizes)
+    rows = found.collect()
+    assert len(rows) <= 256 * blocks.TILES  # a row for each time that a point was sent
+    totals = {i: sum(r["n"] for r in rows if r["id"] == i) for i in (0, 100)}
+    assert totals == {0: 4, 100: 7}
