@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from auditlens.operators import blocks, clustering, forest, neighbours
+from auditlens.operators import blocks, boosting, clustering, forest, neighbours
 from auditlens.operators.forecast import trend_weekly_forecast
 from auditlens.plans import fairness, ml, publish
 
@@ -306,3 +306,12 @@ def test_blocks_within_reach_of_many_others_send_each_point_a_bounded_number_of_
     assert len(rows) <= 256 * blocks.TILES  # a row for each time that a point was sent
     totals = {i: sum(r["n"] for r in rows if r["id"] == i) for i in (0, 100)}
     assert totals == {0: 4, 100: 7}
+
+
+def test_boosting_deals_its_rows_to_as_many_tasks_as_they_need(spark, monkeypatch):
+    dealt, fit = [], boosting.GBTClassifier.fit
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", lambda self, data: dealt.append(data.rdd.getNumPartitions()) or fit(self, data))
+    monkeypatch.setattr(boosting, "TASK_ROWS", 100)
+    rows = spark.range(250).select("id", F.col("id").cast("double").alias("x"), (F.col("id") >= 125).alias("y")).repartition(40)
+    scored = boosting.score_gbt(boosting.fit_gbt(rows, ["x"], "y", rounds=2), rows, ["x"]).where((F.col("risk_probability") >= 0.5) == F.col("y"))
+    assert dealt == [3] and scored.count() == 250
