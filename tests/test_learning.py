@@ -315,3 +315,10 @@ def test_boosting_deals_its_rows_to_as_many_tasks_as_they_need(spark, monkeypatc
     rows = spark.range(250).select("id", F.col("id").cast("double").alias("x"), (F.col("id") >= 125).alias("y")).repartition(40)
     scored = boosting.score_gbt(boosting.fit_gbt(rows, ["x"], "y", rounds=2), rows, ["x"]).where((F.col("risk_probability") >= 0.5) == F.col("y"))
     assert dealt == [3] and scored.count() == 250
+
+
+def test_only_points_whose_reach_gets_to_the_other_block_are_compared_with_it():
+    x, y = np.array([[0.0, 0.0], [3.0, 0.0], [3.0, 9.0]]), np.array([[5.0, -1.0], [6.0, 1.0]])
+    between = blocks.Between(x, y)
+    assert between.reaching(np.array([4.9, 2.0, 8.0])).tolist() == [1]
+    assert between.reaching(np.array([5.0, 1.9, 9.0])).tolist() == [0, 2]
