@@ -322,3 +322,27 @@ def test_only_points_whose_reach_gets_to_the_other_block_are_compared_with_it():
     between = blocks.Between(x, y)
     assert between.reaching(np.array([4.9, 2.0, 8.0])).tolist() == [1]
     assert between.reaching(np.array([5.0, 1.9, 9.0])).tolist() == [0, 2]
+
+
+def test_pairs_of_blocks_are_dealt_to_tasks_by_their_number_not_their_bytes(spark):
+    points = spark.range(64).select("id", F.col("id").cast("double").alias("a"), F.expr("id div 8").alias("block"))
+    pairs = points.select("block").distinct().crossJoin(points.select(F.col("block").alias("other")).distinct())
+
+    def count(one, two, between):
+        return {"id": one["id"], "n": between.within(2.0).sum(1)}
+
+    found = blocks.compare(points, pairs, ["a"], count, "id long, n long", lambda rows: rows.groupby("id", as_index=False).sum())
+    assert found.rdd.getNumPartitions() == 8
+    near = {r.id: r.n for r in found.groupBy("id").agg(F.sum("n").alias("n")).collect()}
+    assert near == {i: min(i, 2) + 1 + min(63 - i, 2) for i in range(64)}
+
+
+def test_clusters_that_meet_only_between_distant_blocks_are_linked(spark):
+    # Two long strands and a bridge at one end, with a border point and a far one.
+    strands = [(i, 0.5 * i, y) for y, start in ((0.0, 0), (5.0, 200)) for i in range(start, start + 200)]
+    strands = [(i, 0.5 * (i % 200), y) for i, _, y in strands]
+    bridge = [(400 + i, 99.5, 0.5 * (i + 1)) for i in range(9)]
+    df = spark.createDataFrame(strands + bridge + [(500, -0.9, 0.0), (501, 50.0, 50.0)], "pid long, a double, b double")
+    got = {r.pid: r for r in neighbours.dbscan(df, "pid", ["a", "b"], 1.0, 4, block_points=16).collect()}
+    assert {r.dbscan_cluster for p, r in got.items() if p < 501} == {0}
+    assert not got[500].is_core and got[501].dbscan_anomaly
