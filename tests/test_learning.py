@@ -346,3 +346,11 @@ def test_clusters_that_meet_only_between_distant_blocks_are_linked(spark):
     got = {r.pid: r for r in neighbours.dbscan(df, "pid", ["a", "b"], 1.0, 4, block_points=16).collect()}
     assert {r.dbscan_cluster for p, r in got.items() if p < 501} == {0}
     assert not got[500].is_core and got[501].dbscan_anomaly
+
+
+def test_neighbours_stay_the_same_when_a_task_merges_what_it_holds(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "HELD_ROWS", 50)
+    df, rows = _points(spark)
+    ids, _, nearest = _brute_neighbours(rows, 5)
+    got = neighbours.k_nearest(df, "pid", COLS, 5, block_points=16).groupBy("id").agg(F.count("*").alias("n"), F.sum("nbr_id").alias("s")).collect()
+    assert {r.id: (r.n, r.s) for r in got} == {int(p): (5, sum(int(ids[j]) for j in nearest[i][:5])) for i, p in enumerate(ids)}
