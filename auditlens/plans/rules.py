@@ -61,10 +61,12 @@ def repeat_registrations(candidate: DataFrame) -> DataFrame:
     ids = candidate.select("candidate_id").distinct()
     marks = [F.struct(F.lit(kind).alias("kind"), F.lower(F.btrim(kind, F.lit(WHITE_SPACE))).alias("value"))
              for kind in ("national_id_number_hash", "email")]
-    held = candidate.select("candidate_id", F.inline(F.array(*marks))).where("value <> ''")
+    # Nearly all values differ, so all are shuffled: as 128 bits, which tell them apart as well as the texts do.
+    mark = F.unhex(F.left(F.sha2(F.concat("kind", F.lit(":"), "value"), 256), F.lit(32)))
+    held = checkpointed(candidate.select("candidate_id", F.inline(F.array(*marks))).where("value <> ''").select("candidate_id", mark.alias("mark")))
     # All holders of a value are linked to the lowest of them, never to each other.
-    lowest = held.groupBy("kind", "value").agg(F.min("candidate_id").alias("first"), F.max("candidate_id").alias("last")).where("first < last")
-    links = checkpointed(held.join(lowest, ["kind", "value"]).where("candidate_id <> first")
+    lowest = held.groupBy("mark").agg(F.min("candidate_id").alias("first"), F.max("candidate_id").alias("last")).where("first < last")
+    links = checkpointed(held.join(lowest, "mark").where("candidate_id <> first")
                          .select(F.col("candidate_id").alias("src"), F.col("first").alias("dst")).distinct())
     linked = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     people = min_label_components(linked, links).select(F.col("id").alias("candidate_id"), F.col("label").alias("person_id"))

@@ -107,3 +107,10 @@ def test_model_of_audits_finds_the_bad_centers(spark, sf001, scratch):
     assert scored["risk_probability"].between(0, 1).all()
     assert scored["risk_probability"][bad].mean() > scored["risk_probability"][~bad].mean()
     assert spark.read.parquet(f"{scratch}/held-out-report").count() > 0
+
+
+def test_a_national_id_that_reads_like_an_email_address_links_nobody(spark):
+    # Made-up registrations.
+    rows = [(1, "x@y.org", "a@y.org"), (2, "n2", "x@y.org"), (3, "n3", " A@y.org "), (4, " N2", "")]
+    found = rules.repeat_registrations(spark.createDataFrame(rows, "candidate_id long, national_id_number_hash string, email string"))
+    assert {(r.candidate_id, r.person_id, r.registrations) for r in found.collect()} == {(1, 1, 2), (3, 1, 2), (2, 2, 2), (4, 2, 2)}
