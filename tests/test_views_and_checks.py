@@ -1,9 +1,10 @@
 """Typed-load rejections, SQL views and the screening job's findings table."""
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlens import jobs
-from auditlens.operators.quality import type_rejections
+from auditlens.operators.quality import orphan_values, type_rejections
 from auditlens.operators.relational import one_hot
 from auditlens.plans import eda, views
 from auditlens.plans.warehouse import Warehouse
@@ -19,6 +20,18 @@ def test_type_rejections_counts_uncastable_values(spark):
     assert got == {"complaint_id": 1, "complaint_date": 2}
 
 
+def test_orphans_are_looked_up_in_all_partitions(spark):
+    keys = spark.range(40_000).withColumn("id", F.when(F.col("id") > 0, F.col("id")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = orphan_values(keys, "id", keys.where("id % 10 = 0"), "id").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r.value for r in found) == [i for i in range(40_000) if i % 10]
+    assert len({r.task for r in found}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_indicators_of_unknown_and_null_values_are_zero(spark):
     rows = spark.createDataFrame([("a",), ("b",), (None,)], "kind string")
     assert [tuple(r)[1:] for r in one_hot(rows, "kind", ["a", "c"], "is").collect()] == [(1, 0), (0, 0), (0, 0)]
